@@ -73,3 +73,13 @@ def severity_code(name: Column) -> Column:
 def facility_code(name: Column) -> Column:
     """Code of a facility name, the inverse of :func:`facility_name`."""
     return F.array_position(F.array(*[F.lit(n) for n in FACILITY_NAMES]), name) - 1
+
+
+def severity_of_code(code: Column) -> Column:
+    """Name of a severity code 0..7; null otherwise."""
+    return F.get(F.array(*[F.lit(n) for n in SEVERITY_NAMES]), code)
+
+
+def facility_of_code(code: Column) -> Column:
+    """Name of a facility code 0..23; null otherwise."""
+    return F.get(F.array(*[F.lit(n) for n in FACILITY_NAMES]), code)
