@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType
 
 # A search token: a run of ASCII word characters, or several such runs joined
 # by single dots, so that an address or a dotted host name stays one token.
@@ -38,7 +39,7 @@ def _count_bad_bytes(raw: bytes) -> int:
             pos += err.end
 
 
-@pandas_udf("int")
+@pandas_udf(IntegerType())
 def invalid_utf8_bytes(values: pd.Series) -> pd.Series:
     """Number of bytes that belong to no valid UTF-8 sequence.
 
