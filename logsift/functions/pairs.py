@@ -36,60 +36,75 @@ def bind(value: Column, fn) -> Column:
     return F.get(F.transform(F.array(value), fn), 0)
 
 
-def _typed(match: Column) -> Column:
-    # A match is key=value with no '=' inside the key; the value is either
-    # "quoted text" or a bare run of digits, dots and colons.
-    def typed(raw: Column) -> Column:
-        quoted = raw.startswith('"')
-        return bind(
-            raw.try_cast("double"),
-            lambda number: F.struct(
-                F.substring_index(match, "=", 1).alias("key"),
-                F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2))
-                .when(number.isNull(), raw)
-                .alias("str"),
-                F.when(~quoted, number).alias("num"),
-            ),
-        )
+def pair_key(match: Column) -> Column:
+    """The key of a whole pair match: the text before its first '='."""
+    return F.substring_index(match, "=", 1)
 
-    return bind(match.substr(F.instr(match, "=") + 1, F.length(match)), typed)
 
+def _pair_value(match: Column) -> Column:
+    return match.substr(F.instr(match, "=") + 1, F.length(match))
 
-def typed_pairs(payload: Column) -> Column:
-    """Array of struct(key, str, num) for each pair, duplicates kept."""
-    return F.transform(pair_matches(payload), _typed)
 
+def typed_pair(match: Column) -> Column:
+    """struct(key, str, num) of one whole pair match.
 
-def _last_wins(pairs: Column) -> Column:
-    # pairs is a bound lambda variable; keep an element when no later
-    # element has its key, using the reversed key list once per row.
-    return bind(
-        F.reverse(F.transform(pairs, lambda p: p["key"])),
-        lambda rkeys: F.filter(
-            pairs,
-            lambda p, i: F.array_position(rkeys, p["key"]) == F.size(pairs) - i,
-        ),
+    A match is key=value with no '=' inside the key; the value is either
+    "quoted text" or a bare run of digits, dots and colons.
+    """
+    raw = _pair_value(match)
+    quoted = raw.startswith('"')
+    number = raw.try_cast("double")
+    return F.struct(
+        pair_key(match).alias("key"),
+        F.when(quoted, raw.substr(F.lit(2), F.length(raw) - 2)).when(number.isNull(), raw).alias("str"),
+        F.when(~quoted, number).alias("num"),
     )
 
 
-def last_wins(pairs: Column) -> Column:
-    """Keep only the last occurrence of each key, in order."""
-    return bind(pairs, _last_wins)
+def typed_pairs(payload: Column) -> Column:
+    """Array of struct(key, str, num) for each pair, duplicates kept."""
+    return F.transform(pair_matches(payload), typed_pair)
 
 
-def properties_of(payload: Column) -> Column:
-    """The property map of a payload: key to struct(str, num), last one wins."""
+def reversed_keys(matches: Column) -> Column:
+    """The keys of the matches, last first."""
+    return F.reverse(F.transform(matches, pair_key))
+
+
+def properties_from_matches(matches: Column, rkeys: Column) -> Column:
+    """The property map from pair matches and their reversed keys; last one wins.
+
+    ``matches`` and ``rkeys`` should be columns computed beforehand: the
+    lambdas here refer to them, and an expression in their place would be
+    evaluated again for every pair.
+    """
+    kept = F.filter(
+        matches,
+        lambda m, i: F.array_position(rkeys, pair_key(m)) == F.size(rkeys) - i,
+    )
     return F.map_from_entries(
         F.transform(
-            last_wins(typed_pairs(payload)),
-            lambda p: F.struct(
-                p["key"].alias("key"),
-                F.struct(p["str"].alias("str"), p["num"].alias("num")).alias("value"),
+            kept,
+            lambda m: F.struct(
+                pair_key(m).alias("key"),
+                typed_pair(m).dropFields("key").alias("value"),
             ),
         )
     )
 
 
+def properties_of(payload: Column) -> Column:
+    """The property map of a payload: key to struct(str, num), last one wins.
+
+    A self-contained form for single expressions; the parse operator computes
+    the matches and keys in earlier projections instead, which is cheaper.
+    """
+    return bind(
+        pair_matches(payload),
+        lambda m: bind(reversed_keys(m), lambda rk: properties_from_matches(m, rk)),
+    )
+
+
 def residual_of(payload: Column) -> Column:
     """The payload with every pair match removed, space runs collapsed, ends trimmed."""
     stripped = F.regexp_replace(payload, PAIR_PATTERN, "")

@@ -51,9 +51,11 @@ def build_store(spark: SparkSession, folder: str, name: str, batches: int = 1) -
     if batches == 1:
         S.write_batch(rows, path, "b000000")
     else:
+        rows = rows.persist()
         slot = F.pmod(F.xxhash64(*RECORD_ID), F.lit(batches))
         for b in range(batches):
             S.write_batch(rows.where(slot == b), path, f"b{b:06d}")
+        rows.unpersist()
     return path
 
 
@@ -71,9 +73,9 @@ def batch_backfill(spark: SparkSession, folder: str, run_ts: dt.datetime = BACKF
 
 def export_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored entry as the JSON document the store indexes, written per daily index."""
-    docs = D.documents(ingested_rows(spark, folder))
-    D.write_documents(docs, new_work_dir(spark, "documents"))
-    return docs
+    path = new_work_dir(spark, "documents")
+    D.write_documents(D.documents(ingested_rows(spark, folder)), path)
+    return D.read_documents(spark, path)
 
 
 def storage_footprint(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ first match wins:
 ``bad_timestamp``  the header time names no real instant (30 February, hour 24)
 
 The parse is one narrow stage.  The header pattern runs once per line; its
-match is split into fields.  All parsed columns come out of a single
-generator, so filters on them stay above it and Catalyst cannot copy the
-regular expressions into pushed-down predicates.
+match is split into fields.  The pair pattern runs once per payload, and the
+reversed key list once per line, each in its own projection (Catalyst keeps
+them apart rather than copy a regular expression).  All parsed columns come
+out of a single generator, so filters on them stay above it and Catalyst
+cannot copy the regular expressions into pushed-down predicates.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from logsift.functions import codes, header, pairs, text
 from logsift.schema import ENTRY_FIELDS, RECORD_ID
 
 _HEAD = "_header_match"
+_PAIRS = "_pair_matches"
+_RKEYS = "_pair_keys_reversed"
 
 
 def _reason(line: Column, head: Column, priority: Column, ts: Column) -> Column:
@@ -53,6 +57,9 @@ def classify_lines(
     """
     staged = df.withColumn(_HEAD, header.header_match(F.col(line)))
     ln, head = F.col(line), F.col(_HEAD)
+    if properties:
+        staged = staged.withColumn(_PAIRS, pairs.pair_matches(header.payload_after(ln, head)))
+        staged = staged.withColumn(_RKEYS, pairs.reversed_keys(F.col(_PAIRS)))
     tokens = header.header_tokens(head)
     priority = header.priority_of(tokens)
     ts = header.time_of(tokens)
@@ -70,7 +77,7 @@ def classify_lines(
         header.token(tokens, 5).alias("msgId"),
     ]
     if properties:
-        fields.append(pairs.properties_of(body).alias("properties"))
+        fields.append(pairs.properties_from_matches(F.col(_PAIRS), F.col(_RKEYS)).alias("properties"))
     if payload:
         fields.append(body.alias("payload"))
     keep = [F.col(c) for c in df.columns if c != line] + [ln]

@@ -48,7 +48,11 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two distinct edge sets are equal (one outer join)."""
+    left = a.withColumn("_in_a", F.lit(True))
+    right = b.withColumn("_in_b", F.lit(True))
+    diff = left.join(right, ["u", "v"], "full_outer").where(F.col("_in_a").isNull() | F.col("_in_b").isNull())
+    return diff.isEmpty()
 
 
 def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:

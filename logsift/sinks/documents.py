@@ -58,5 +58,10 @@ def documents(stored: DataFrame) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """JSON lines, one folder per daily index name."""
-    docs.select("index_name", "document").write.mode("errorifexists").partitionBy("index_name").text(path)
+    """Documents with their record identity, one folder per daily index name."""
+    docs.write.mode("errorifexists").partitionBy("index_name").parquet(path)
+
+
+def read_documents(spark, path: str) -> DataFrame:
+    """Documents written by :func:`write_documents`."""
+    return spark.read.parquet(path).select(*RECORD_ID, "index_name", "document")
