@@ -148,14 +148,23 @@ def expire_days(spark: SparkSession, path: str, as_of: dt.date, days: int) -> li
     return removed
 
 
-def compact_days(spark: SparkSession, path: str, files_per_day: int = 1, batch: str = "compacted") -> None:
-    """Rewrite each day of a store into a few files, keeping every row and its day.
-
-    A day is rewritten into a new batch folder, written hidden and then
-    renamed into place, and the day's old batch folders are renamed away
-    and removed.  Each rename is atomic; between the two a reader may list
-    both the compacted batch and the old ones for an instant, so run
-    compaction when the day is no longer written to.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def compact_days(
+    spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES, batch: str = "compacted"
+) -> None:
+    """Rewrite each day of a store into few files, keeping every row and its day.
+
+    A day gets one file per ``target_file_bytes`` of its current size, so a
+    large day is still rewritten by many tasks.
+
+    A day is rewritten into a hidden staging folder; the day's old batch
+    folders are then renamed to hidden names and the staging folder renamed
+    into place, and only then are the old folders removed.  Each rename is
+    atomic, but a reader listing the day between them can find it empty for
+    that instant; file systems offer no atomic swap of a folder, which needs
+    a table format.  Run compaction on days that are no longer written to.
     """
     fs, found = _store_days(spark, path)
     jvm = spark.sparkContext._jvm
@@ -167,8 +176,10 @@ def compact_days(spark: SparkSession, path: str, files_per_day: int = 1, batch:
         if len(olds) == 1 and olds[0].getName() == target.getName():
             continue
         staging = Path(day_path, f"_staging-{batch}")
+        size = fs.getContentSummary(day_path).getLength()
+        files = max(1, -(-size // target_file_bytes))
         rows = store.where(F.col("index_date") == F.lit(day)).drop("index_date")
-        rows.coalesce(files_per_day).write.mode("overwrite").parquet(staging.toString())
+        rows.coalesce(files).write.mode("overwrite").parquet(staging.toString())
         retired = []
         for old in olds:
             hidden = Path(day_path, "_retired-" + old.getName())

@@ -73,16 +73,31 @@ def folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def land_records(records: DataFrame, folder: str, files: int = 1, append: bool = False) -> None:
-    """Lay records out in a folder as ``files`` Parquet files in arrival order.
-
-    Every row is kept as it is, redelivered copies included; the files split
-    the arrival time range so that a folder stream reads them as successive
-    deliveries.  ``append`` adds files to a folder a stream already reads.
+def land_records(records: DataFrame, folder: str, slices: int = 1, append: bool = False) -> None:
+    """Lay records out in a folder, every row kept as it is (copies included).
+
+    With ``slices`` > 1 the arrival-time range is cut at approximate
+    quantiles and each slice is written after the previous one, so a folder
+    stream meets them as successive deliveries.  Each slice is written by
+    as many tasks as the input has partitions; nothing is gathered into one
+    task.  ``append`` adds files to a folder a stream already reads.
     """
     out = records.select(*[f.name for f in RECORD.fields])
-    out = out.repartitionByRange(files, "timestamp", "topic", "partition", "offset") if files > 1 else out.coalesce(1)
-    out.write.mode("append" if append else "errorifexists").parquet(folder)
+    mode = "append" if append else "errorifexists"
+    if slices <= 1:
+        out.write.mode(mode).parquet(folder)
+        return
+    micros = F.unix_micros("timestamp")
+    cuts = out.select(micros.alias("t")).approxQuantile("t", [i / slices for i in range(1, slices)], 0.001)
+    bounds = [None, *cuts, None]
+    for i in range(slices):
+        lo, hi = bounds[i], bounds[i + 1]
+        part = out
+        if lo is not None:
+            part = part.where(micros >= F.lit(int(lo)))
+        if hi is not None:
+            part = part.where(micros < F.lit(int(hi)))
+        part.write.mode(mode if i == 0 else "append").parquet(folder)
 
 
 def record_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_restart_and_replay_add_nothing(spark, odd):
 def test_rerun_on_same_checkpoint_keeps_store(spark, odd, scratch):
     settings = IngestSettings(store=f"{scratch}/s", quarantine=f"{scratch}/q", checkpoint=f"{scratch}/c")
     topic = f"{scratch}/topic"
-    land_records(read_table(spark, odd, "wire_records"), topic, files=2)
+    land_records(read_table(spark, odd, "wire_records"), topic, slices=2)
     for _ in range(2):
         start_ingest(folder_stream(spark, topic, 1), settings, {"availableNow": True}).awaitTermination()
     stored = S.read_store(spark, settings.store)
