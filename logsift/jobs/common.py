@@ -14,25 +14,28 @@ def wire_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_syslog(
-    spark: SparkSession, folder: str, properties: bool = True, payload: bool = False
+    spark: SparkSession, folder: str, properties: bool = True, payload: bool = False, keys=None
 ) -> DataFrame:
-    """Every syslog-topic record decoded and classified; copies not yet removed."""
-    return parse_records(topic_records(wire_records(spark, folder)), properties, payload)
+    """Every syslog-topic record decoded and classified; copies not yet removed.
+
+    ``keys`` limits the property map to the keys a report reads.
+    """
+    return parse_records(topic_records(wire_records(spark, folder)), properties, payload, keys)
 
 
 def raw_entries(
-    spark: SparkSession, folder: str, properties: bool = True, payload: bool = False
+    spark: SparkSession, folder: str, properties: bool = True, payload: bool = False, keys=None
 ) -> DataFrame:
     """Entries of the syslog topic, redelivered copies still present.
 
     Reports project to their few columns and then drop copies by identity,
     which shuffles far less than deduplicating whole records.
     """
-    return entries_from_lines(parsed_syslog(spark, folder, properties, payload))
+    return entries_from_lines(parsed_syslog(spark, folder, properties, payload, keys))
 
 
 def distinct_entries(
-    spark: SparkSession, folder: str, properties: bool = True, payload: bool = False
+    spark: SparkSession, folder: str, properties: bool = True, payload: bool = False, keys=None
 ) -> DataFrame:
     """One entry per distinct syslog record, in the entry column order.
 
@@ -40,7 +43,7 @@ def distinct_entries(
     a raw record is smaller than its parsed form.
     """
     records = topic_records(wire_records(spark, folder)).select(*RECORD_ID, "timestamp", "value")
-    parsed = parse_records(distinct_records(records), properties, payload)
+    parsed = parse_records(distinct_records(records), properties, payload, keys)
     extra = ["payload"] if payload else []
     entries = entries_from_lines(parsed)
     if not properties:

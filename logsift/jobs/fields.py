@@ -30,12 +30,12 @@ def key_case_clashes(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Firewall properties as typed columns beside the header fields."""
-    return FB.flatten_fields(distinct_entries(spark, folder))
+    return FB.flatten_fields(distinct_entries(spark, folder, keys=FB.DEFAULT_FLATTEN_KEYS))
 
 
 def filter_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Denied traffic to well-known ports seen by the core firewall."""
-    return FB.filter_fields(distinct_entries(spark, folder))
+    return FB.filter_fields(distinct_entries(spark, folder, keys=FB.condition_keys(FB.DEFAULT_CONDITIONS)))
 
 
 def search_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def search_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def aggregate_by_field(spark: SparkSession, folder: str) -> DataFrame:
     """Port metrics per host and action, top 20 groups."""
-    return FB.aggregate_by_field(raw_entries(spark, folder))
+    return FB.aggregate_by_field(raw_entries(spark, folder, keys=("action", "dstPort")))
 
 
 def time_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from logsift.sources.tables import read_table
 
 def host_contact_components(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses linked by denied traffic, in connected components."""
-    return G.host_contact_components(raw_entries(spark, folder))
+    return G.host_contact_components(raw_entries(spark, folder, keys=G.GRAPH_KEYS))
 
 
 def attack_source_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def attack_source_classifier(spark: SparkSession, folder: str) -> DataFrame:
     A random 30% of labelled pairs is held out; the fitted pipeline is saved
     beside the run's other outputs.
     """
-    features = M.pair_features(raw_entries(spark, folder)).persist()
+    features = M.pair_features(raw_entries(spark, folder, keys=M.FEATURE_KEYS)).persist()
     fitted = M.fit_attack_model(features, read_table(spark, folder, "source_labels"))
     if fitted.model is not None:
         fitted.model.write().overwrite().save(new_work_dir(spark, "attack-model"))

@@ -45,7 +45,7 @@ def latest_per_sender(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_sources_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct source addresses per event day."""
-    return A.approx_distinct_sources_daily(raw_entries(spark, folder))
+    return A.approx_distinct_sources_daily(raw_entries(spark, folder, keys=A.SOURCE_KEYS))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,4 +55,4 @@ def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """Destinations with at least 1% of a day's firewall requests."""
-    return A.heavy_destinations(raw_entries(spark, folder))
+    return A.heavy_destinations(raw_entries(spark, folder, keys=A.DESTINATION_KEYS))

@@ -10,34 +10,34 @@ from logsift.plans import traffic as T
 
 def blocked_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Denied traffic per event day and severity with distinct senders and sources."""
-    return T.blocked_requests(raw_entries(spark, folder))
+    return T.blocked_requests(raw_entries(spark, folder, keys=T.BLOCKED_KEYS))
 
 
 def traffic_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Sources with at least 20 denied requests in a 5-minute window."""
-    return T.traffic_bursts(raw_entries(spark, folder))
+    return T.traffic_bursts(raw_entries(spark, folder, keys=T.BURST_KEYS))
 
 
 def top_talkers(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day, the ten busiest firewall source addresses."""
-    return T.top_talkers(raw_entries(spark, folder))
+    return T.top_talkers(raw_entries(spark, folder, keys=T.TALKER_KEYS))
 
 
 def denied_by_port(spark: SparkSession, folder: str) -> DataFrame:
     """Denied traffic per destination port."""
-    return T.denied_by_port(raw_entries(spark, folder))
+    return T.denied_by_port(raw_entries(spark, folder, keys=T.PORT_KEYS))
 
 
 def port_scan_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Sources touching 20 or more distinct ports in a 10-minute window."""
-    return T.port_scan_sources(raw_entries(spark, folder))
+    return T.port_scan_sources(raw_entries(spark, folder, keys=T.SCAN_KEYS))
 
 
 def source_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Activity sessions per source address, split by 5-minute gaps."""
-    return T.source_sessions(raw_entries(spark, folder))
+    return T.source_sessions(raw_entries(spark, folder, keys=T.SESSION_KEYS))
 
 
 def sliding_request_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Peak requests per source in any 10-minute window sliding by a minute."""
-    return T.sliding_request_rates(raw_entries(spark, folder))
+    return T.sliding_request_rates(raw_entries(spark, folder, keys=T.RATE_KEYS))

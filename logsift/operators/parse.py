@@ -45,6 +45,7 @@ def classify_lines(
     line: str = "line",
     properties: bool = True,
     payload: bool = False,
+    keys: list[str] | None = None,
 ) -> DataFrame:
     """Add the parse outcome and the entry fields to every row.
 
@@ -52,13 +53,20 @@ def classify_lines(
     ``facility``, ``severity``, ``message``, ``timestamp``, ``hostName``,
     ``appName``, ``procId``, ``msgId``; ``properties`` when asked for, and
     ``payload`` (the text after the header and one more character) when
-    asked for.  Fields of a reject are meaningless.  Other columns pass
-    through.  Works on batch and streaming frames alike.
+    asked for.  With ``keys``, the property map holds only those keys (with
+    the same values as the full map): pairs of other keys are dropped before
+    they are typed, which saves most of the work when a report needs few.
+    Fields of a reject are meaningless.  Other columns pass through.  Works
+    on batch and streaming frames alike.
     """
     staged = df.withColumn(_HEAD, header.header_match(F.col(line)))
     ln, head = F.col(line), F.col(_HEAD)
     if properties:
-        staged = staged.withColumn(_PAIRS, pairs.pair_matches(header.payload_after(ln, head)))
+        matches = pairs.pair_matches(header.payload_after(ln, head))
+        if keys is not None:
+            wanted = F.array(*[F.lit(k) for k in sorted(set(keys))]).cast("array<string>")
+            matches = F.filter(matches, lambda m: F.array_contains(wanted, pairs.pair_key(m)))
+        staged = staged.withColumn(_PAIRS, matches)
         staged = staged.withColumn(_RKEYS, pairs.reversed_keys(F.col(_PAIRS)))
     tokens = header.header_tokens(head)
     priority = header.priority_of(tokens)
@@ -111,7 +119,7 @@ def decode_records(records: DataFrame, line: str = "line") -> DataFrame:
 
 
 def parse_records(
-    records: DataFrame, properties: bool = True, payload: bool = False
+    records: DataFrame, properties: bool = True, payload: bool = False, keys: list[str] | None = None
 ) -> DataFrame:
     """Decode and classify transport records.
 
@@ -119,7 +127,7 @@ def parse_records(
     ``reason``.  Deduplication by record identity is left to the caller, who
     knows which columns it needs and can shuffle only those.
     """
-    return classify_lines(decode_records(records), properties=properties, payload=payload)
+    return classify_lines(decode_records(records), properties=properties, payload=payload, keys=keys)
 
 
 def entry_columns(df: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -23,6 +23,10 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+SOURCE_KEYS = ("srcip",)
+DESTINATION_KEYS = ("dstIp",)
+
+
 def approx_distinct_sources_daily(entries: DataFrame, distinct: bool = True) -> DataFrame:
     """Entries (exact) and approximate distinct srcip texts per UTC event day."""
     r = entries.where(prop_str("srcip").isNotNull()).select(

@@ -175,6 +175,11 @@ DEFAULT_CONDITIONS = (
 )
 
 
+def condition_keys(conditions) -> list[str]:
+    """Property keys that a list of conditions reads."""
+    return sorted({c.field for c in conditions if c.field not in HEADER_FIELDS})
+
+
 def filter_fields(entries: DataFrame, conditions=DEFAULT_CONDITIONS) -> DataFrame:
     """Entries meeting every condition (AND)."""
     cond = F.lit(True)

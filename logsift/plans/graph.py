@@ -19,6 +19,7 @@ from logsift.schema import RECORD_ID
 from logsift.session import shared_root
 
 MAX_ROUNDS = 64
+GRAPH_KEYS = ("action", "srcip", "dstIp")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

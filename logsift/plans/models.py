@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from logsift.functions.props import is_denied, prop_num, prop_str
 from logsift.schema import RECORD_ID
 
+FEATURE_KEYS = ("action", "srcip", "dstIp", "dstPort")
+
 FEATURES = [
     "log_requests",
     "denied_share",
