@@ -54,3 +54,18 @@ def test_residual_payload(spark, odd):
         p = e["payload"]
         residual = re.sub(" {2,}", " ", PAIR.sub("", p)).strip(" ")
         assert got[e["identity"]] == (len(PAIR.findall(p)), residual)
+
+
+def test_parse_limited_to_keys_matches_full_map(spark, odd):
+    from pyspark.sql import functions as F
+
+    from logsift.jobs.common import raw_entries
+
+    keys = ["action", "srcip", "dstPort", "dstport"]
+    full = raw_entries(spark, odd).select(
+        "topic", "partition", "offset", *[F.col("properties")[k].alias(k) for k in keys]
+    )
+    narrow = raw_entries(spark, odd, keys=keys)
+    assert narrow.select(F.max(F.size("properties"))).first()[0] <= len(keys)
+    narrow = narrow.select("topic", "partition", "offset", *[F.col("properties")[k].alias(k) for k in keys])
+    assert full.exceptAll(narrow).isEmpty() and narrow.exceptAll(full).isEmpty()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logsift.operators.parse import classify_lines
 
+# All lines in this file are made up for the test, including the damaged ones.
 H = "10.0.0.1|<52>1 2024-04-03T17:33:05Z h app - - -"
 A = H + " a=1"
 
@@ -132,5 +133,6 @@ def test_token_eight_swallows_first_pair(spark):
 def test_invalid_bytes_become_replacement(spark):
     from logsift.functions.text import decode_utf8
 
+    # Deliberately invalid bytes, made up for the test.
     df = spark.createDataFrame([(bytearray(b"a\xffb"),)], "value binary")
     assert df.select(decode_utf8(F.col("value")).alias("s")).first().s == "a�b"
