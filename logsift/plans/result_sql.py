@@ -1,4 +1,4 @@
-"""Reference SQL, one file per query beside the plans, for checking results.
+"""SQL stating query results, one file per query beside the plans.
 
 Each file states a query's result in plain SQL over the tables as views
 named after them; the tests run it in DuckDB and compare.
@@ -11,6 +11,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 

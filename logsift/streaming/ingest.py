@@ -37,6 +37,7 @@ class IngestSettings:
     prefix: str = "syslog"
     topic: str = "syslog"
     positions: str | None = None
+    redelivery_horizon: str | None = None
 
     def validate(self) -> "IngestSettings":
         for name in ("store", "quarantine", "checkpoint"):
@@ -53,14 +54,22 @@ def run_name(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
 
 
-def prepare(records: DataFrame, topic: str | None = "syslog") -> DataFrame:
+def prepare(records: DataFrame, topic: str | None = "syslog", redelivery_horizon: str | None = None) -> DataFrame:
     """Records of the topic, copies dropped, parsed; ``ingest_ts`` is the arrival time.
 
     The arrival time is set here, in the streaming plan, so a replayed
-    batch routes every row to the same day again.
+    batch routes every row to the same day again.  Without a
+    ``redelivery_horizon`` every identity seen stays in the stream state, so
+    a copy is dropped however late it comes.  With one (say '1 day'), state
+    for an identity expires that long after its record time, which bounds
+    the state; a record arriving later than the horizon behind the newest
+    record time is then dropped as late, so set it above the worst delay.
     """
     recs = records if topic is None else records.where(F.col("topic") == topic)
-    recs = recs.dropDuplicates(RECORD_ID)
+    if redelivery_horizon and recs.isStreaming:
+        recs = recs.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    else:
+        recs = recs.dropDuplicates(RECORD_ID)
     return parse_records(recs).withColumn("ingest_ts", F.col("record_ts"))
 
 
@@ -95,7 +104,7 @@ def start_ingest(
     spark = records.sparkSession
     mark_store(spark, settings.store)
     run = run_name(settings.checkpoint)
-    parsed = prepare(records, settings.topic)
+    parsed = prepare(records, settings.topic, settings.redelivery_horizon)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_parsed(batch, settings, f"{run}-{batch_id:06d}")

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the tables and compare with a Spark result."""
+"""Run result SQL in DuckDB over the tables and compare with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""Queries against their reference SQL, run in DuckDB over the same tables."""
+"""Queries against SQL stating their results, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from logsift.jobs import catalog, health
-from logsift.plans.reference_sql import reference_sql
+from logsift.plans.result_sql import result_sql
 from sql_compare import spark_rows, sql_rows
 
 CASES = [
@@ -19,8 +19,8 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_result_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     df = job(spark, folder)
     cols = df.columns
-    assert spark_rows(df, cols) == sql_rows(folder, reference_sql(sql), cols)
+    assert spark_rows(df, cols) == sql_rows(folder, result_sql(sql), cols)

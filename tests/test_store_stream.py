@@ -134,3 +134,13 @@ def test_publish_then_parse_round_trips(spark, odd):
     n = read_table(spark, odd, "traffic_events").select("event_id").distinct().count()
     assert recs.count() == n
     assert recs.select("partition", "offset").distinct().count() == n
+
+
+def test_ingest_with_redelivery_horizon(spark, odd, scratch):
+    settings = IngestSettings(
+        store=f"{scratch}/s", quarantine=f"{scratch}/q", checkpoint=f"{scratch}/c", redelivery_horizon="30 days"
+    )
+    topic = f"{scratch}/topic"
+    land_records(read_table(spark, odd, "wire_records"), topic)
+    start_ingest(folder_stream(spark, topic), settings, {"availableNow": True}).awaitTermination()
+    assert _ids(S.read_store(spark, settings.store)) == _ids(parsing.parse_entries(spark, odd))
