@@ -15,23 +15,12 @@ from logsift.schema import RECORD_ID
 DOCUMENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
-def _json_string(text: Column) -> Column:
-    # to_json of a one-element array escapes the text; drop the brackets.
-    quoted = F.to_json(F.array(text))
-    return quoted.substr(F.lit(2), F.length(quoted) - 2)
-
-
-def properties_json(properties: Column) -> Column:
-    """The property map as JSON text: strings quoted, numbers bare."""
-    members = F.transform(
-        F.map_entries(properties),
-        lambda e: F.concat(
-            _json_string(e["key"]),
-            F.lit(":"),
-            F.coalesce(_json_string(e["value"]["str"]), e["value"]["num"].cast("string")),
-        ),
+def properties_variant(properties: Column) -> Column:
+    """The property map with each value as a variant: text stays a string,
+    numbers stay numbers, so JSON output writes them as such."""
+    return F.transform_values(
+        properties, lambda k, v: F.coalesce(v["str"].cast("variant"), v["num"].cast("variant"))
     )
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
 def document() -> Column:
@@ -46,7 +35,7 @@ def document() -> Column:
             "procId",
             "msgId",
             "appName",
-            F.parse_json(properties_json(F.col("properties"))).alias("properties"),
+            properties_variant(F.col("properties")).alias("properties"),
             F.date_format("timestamp", DOCUMENT_TIME_FORMAT).alias("timestamp"),
         )
     )

@@ -119,13 +119,21 @@ def test_backfill_rerun_is_idempotent(spark, odd, scratch):
 def test_documents_parse_back(spark, odd):
     import json
 
-    docs = store.export_documents(spark, odd).limit(200).collect()
+    import model_data as MD
+
+    want = {e["identity"]: e for e in MD.entries(odd)}
+    docs = store.export_documents(spark, odd).collect()
+    assert len(docs) == len(want)
     for d in docs:
         doc = json.loads(d.document)
+        e = want[(d.topic, d.partition, d.offset)]
         assert set(doc) == {
             "sourceIp", "facility", "severity", "message", "hostName", "procId", "msgId", "appName", "properties", "timestamp",
         }
-        assert doc["timestamp"].endswith("Z")
+        assert doc["timestamp"] == e["timestamp"].strftime("%Y-%m-%dT%H:%M:%SZ")
+        assert doc["message"] == e["message"] and doc["sourceIp"] == e["sourceIp"]
+        props = {k: (v if isinstance(v, str) else None, None if isinstance(v, str) else float(v)) for k, v in doc["properties"].items()}
+        assert props == e["properties"]
 
 
 def test_publish_then_parse_round_trips(spark, odd):
