@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.jobs.common import distinct_entries, distinct_rejects, raw_entries
+from logsift.jobs.common import parsed_syslog, raw_entries
 from logsift.plans import approx as A
 from logsift.plans import senders as S
 
@@ -20,7 +20,7 @@ def severity_facility_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def sender_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, severe entries, hosts, first and last arrival and rejects per sender."""
-    return S.sender_activity(raw_entries(spark, folder, properties=False), distinct_rejects(spark, folder))
+    return S.sender_activity(parsed_syslog(spark, folder, properties=False))
 
 
 def silent_senders(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def sender_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_per_sender(spark: SparkSession, folder: str) -> DataFrame:
     """Each sender's most recent entry."""
-    return S.latest_per_sender(distinct_entries(spark, folder, properties=False))
+    return S.latest_per_sender(raw_entries(spark, folder, properties=False))
 
 
 def approx_distinct_sources_daily(spark: SparkSession, folder: str) -> DataFrame:

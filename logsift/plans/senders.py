@@ -37,34 +37,38 @@ def severity_facility_matrix(entries: DataFrame, distinct: bool = True) -> DataF
     )
 
 
-def sender_activity(entries: DataFrame, rejects: DataFrame, distinct: bool = True) -> DataFrame:
-    """Per sender: volume, severe share, hosts, first and last arrival, rejects.
-
-    ``rejects`` holds one row per rejected record with its ``value``; a
-    reject belongs to a sender when the line starts with its address and '|'.
+def sender_activity(classified: DataFrame, distinct: bool = True) -> DataFrame:
+    """Per sender: volume, severe entries, hosts, first and last arrival, rejects.
+
+    ``classified`` holds parsed records, entries and rejects alike (with
+    ``reason``, ``line`` and the entry fields).  A reject belongs to a sender
+    when its line starts with the sender's address and '|'.  Entries and
+    rejects are counted in one aggregation keyed by that address, so the
+    records are parsed once.
     """
-    r = _rows(entries, ["sourceIp", "severity", "hostName", "record_ts"], distinct)
-    per = r.groupBy("sourceIp").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_if(F.col("severity").isin(SEVERE_NAMES)).alias("severe"),
+    entry = F.col("reason").isNull()
+    sender = F.when(entry, F.col("sourceIp")).when(
+        F.col("line").contains("|"), F.substring_index("line", "|", 1)
+    )
+    rows = classified.select(
+        *RECORD_ID,
+        sender.alias("sourceIp"),
+        entry.alias("is_entry"),
+        F.when(entry, F.col("severity").isin(SEVERE_NAMES)).alias("severe"),
+        F.when(entry, F.col("hostName")).alias("hostName"),
+        F.when(entry, F.col("record_ts")).alias("record_ts"),
+    ).where(F.col("sourceIp").isNotNull())
+    if distinct:
+        rows = rows.distinct()
+    per = rows.groupBy("sourceIp").agg(
+        F.count_if("is_entry").alias("entries"),
+        F.count_if("severe").alias("severe"),
         F.count_distinct("hostName").alias("hosts"),
         F.min("record_ts").alias("first_seen"),
         F.max("record_ts").alias("last_seen"),
+        F.count_if(~F.col("is_entry")).alias("rejects"),
     )
-    bad = (
-        rejects.where(F.col("value").contains("|"))
-        .groupBy(F.substring_index("value", "|", 1).alias("sourceIp"))
-        .agg(F.count(F.lit(1)).alias("rejects"))
-    )
-    return per.join(bad, "sourceIp", "left").select(
-        "sourceIp",
-        "entries",
-        "severe",
-        "hosts",
-        "first_seen",
-        "last_seen",
-        F.coalesce("rejects", F.lit(0)).cast("long").alias("rejects"),
-    )
+    return per.where(F.col("entries") > 0)
 
 
 def silent_senders(
@@ -120,7 +124,8 @@ def latest_per_sender(entries: DataFrame) -> DataFrame:
 
     Ties go to the later arrival, then the smallest record identity.  A
     minimum over a struct whose leading fields are negated times is an
-    ordinary aggregate, so it combines map-side for hot senders.
+    ordinary aggregate, so it combines map-side for hot senders, and
+    redelivered copies cannot change it, so they need not be dropped first.
     """
     best = entries.groupBy("sourceIp").agg(
         F.min(
