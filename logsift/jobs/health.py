@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.jobs.common import wire_records
+from logsift.jobs.common import parsed_syslog, wire_records
 from logsift.operators.parse import parse_records
 from logsift.plans import health as H
 from logsift.schema import RECORD_ID
@@ -62,3 +62,8 @@ def backfill_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Lines found both in the relay archive and on the stream."""
     archive = distinct_archive_lines(read_lines_table(spark, folder, "archive_lines"))
     return H.backfill_overlap(archive, _distinct_syslog(spark, folder, RECORD_ID + ["value"]))
+
+
+def sender_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per sender and reason, with a sample line."""
+    return H.sender_reject_reasons(parsed_syslog(spark, folder, properties=False))

@@ -41,3 +41,8 @@ def source_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def sliding_request_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Peak requests per source in any 10-minute window sliding by a minute."""
     return T.sliding_request_rates(raw_entries(spark, folder, keys=T.RATE_KEYS))
+
+
+def hourly_denied_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Denied traffic per event hour and reporting app."""
+    return T.hourly_denied_by_app(raw_entries(spark, folder, keys=T.APP_KEYS))

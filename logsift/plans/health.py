@@ -168,3 +168,23 @@ def backfill_overlap(archive: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("stream_n"))
     )
     return a.join(s, "line")
+
+
+def sender_reject_reasons(classified: DataFrame, distinct: bool = True) -> DataFrame:
+    """Rejected lines per sender prefix and reason, with the smallest line as a sample.
+
+    The sender is the text before the first '|' of a rejected line (null when
+    the line has none), so a misconfigured device shows up by its address
+    without reading the quarantine row by row.
+    """
+    rows = classified.where(F.col("reason").isNotNull()).select(
+        *RECORD_ID,
+        F.when(F.col("line").contains("|"), F.substring_index("line", "|", 1)).alias("sender"),
+        "reason",
+        F.col("line"),
+    )
+    if distinct:
+        rows = rows.distinct()
+    return rows.groupBy("sender", "reason").agg(
+        F.count(F.lit(1)).alias("rejects"), F.min("line").alias("sample_line")
+    )

@@ -196,3 +196,29 @@ def test_denied_by_port_and_scans(spark, odd):
             w[2].add(MD.prop_str(e, "dstIp"))
     got = {r.port: (r.denied, r.sources, r.targets) for r in traffic.denied_by_port(spark, odd).collect()}
     assert got == {p: (v[0], len(v[1] - {None}), len(v[2] - {None})) for p, v in per.items()}
+
+
+def test_sender_reject_reasons_and_app_hours(spark, odd):
+    want = collections.defaultdict(list)
+    for ident, ts, line, reason, _ in MD.parsed(odd):
+        if reason:
+            sender = line.split("|", 1)[0] if line and "|" in line else None
+            want[(sender, reason)].append(line)
+    got = {(r.sender, r.reason): (r.rejects, r.sample_line) for r in health.sender_reject_reasons(spark, odd).collect()}
+    expected = {}
+    for k, lines in want.items():
+        present = [x for x in lines if x is not None]
+        sample = min(present, key=lambda x: x.encode("utf-8")) if present else None
+        expected[k] = (len(lines), sample)
+    assert got == expected
+
+    apps = collections.defaultdict(lambda: [0, set()])
+    for e in MD.entries(odd):
+        if MD.prop_str(e, "action") == "Denied":
+            hour = e["timestamp"].astimezone(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            a = apps[(hour, e["appName"])]
+            a[0] += 1
+            if MD.prop_str(e, "srcip") is not None:
+                a[1].add(MD.prop_str(e, "srcip"))
+    got_apps = {(r.hour, r.appName): (r.denied, r.sources) for r in traffic.hourly_denied_by_app(spark, odd).collect()}
+    assert got_apps == {k: (v[0], len(v[1])) for k, v in apps.items()}
