@@ -152,3 +152,37 @@ def test_ingest_with_redelivery_horizon(spark, odd, scratch):
     land_records(read_table(spark, odd, "wire_records"), topic)
     start_ingest(folder_stream(spark, topic), settings, {"availableNow": True}).awaitTermination()
     assert _ids(S.read_store(spark, settings.store)) == _ids(parsing.parse_entries(spark, odd))
+
+
+def test_routing_across_midnight_and_retention_boundary(spark, scratch):
+    # Made-up stored rows for the test, one second either side of midnight.
+    rows = [
+        (1, dt.datetime(2026, 3, 6, 23, 59, 59, tzinfo=dt.timezone.utc)),
+        (2, dt.datetime(2026, 3, 7, 0, 0, 0, tzinfo=dt.timezone.utc)),
+        (3, dt.datetime(2026, 3, 8, 0, 0, 0, tzinfo=dt.timezone.utc)),
+    ]
+    df = spark.createDataFrame(rows, "id int, ingest_ts timestamp")
+    routed = {r.id: (r.index_date, r.index_name) for r in S.route(df, "fw").collect()}
+    assert routed[1] == (dt.date(2026, 3, 6), "fw-2026-03-06")
+    assert routed[2] == (dt.date(2026, 3, 7), "fw-2026-03-07")
+    path = f"{scratch}/store"
+    S.mark_store(spark, path)
+    S.write_batch(S.route(df, "fw"), path, "b1")
+    removed = S.expire_days(spark, path, dt.date(2026, 3, 14), 7)
+    assert removed == [dt.date(2026, 3, 6), dt.date(2026, 3, 7)]
+    assert [r.id for r in S.read_store(spark, path).collect()] == [3]
+
+
+def test_bounded_scan_prunes_day_partitions(spark, scratch):
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc))], "id int, ingest_ts timestamp"
+    ).withColumn("timestamp", F.col("ingest_ts"))
+    path = f"{scratch}/store"
+    S.mark_store(spark, path)
+    S.write_batch(S.route(df, "syslog"), path, "b1")
+    start = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
+    q = S.scan(S.read_store(spark, path), "syslog*", start, end, max_lateness=dt.timedelta(days=2))
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(index_date" in plan
+    assert q.count() == 1
