@@ -74,3 +74,31 @@ def test_kafka_options():
     assert opts["startingOffsetsByTimestampStrategy"] == "latest"
     w = kafka_write_options("b1:9092", "syslog")
     assert (w["kafka.acks"], w["kafka.linger.ms"], w["kafka.compression.type"]) == ("1", "100", "snappy")
+
+
+def test_stream_report_state_survives_restart(spark, odd, scratch):
+    from logsift.sources.streams import folder_stream, land_records
+    from logsift.streaming import reports as R
+
+    records = read_table(spark, odd, "wire_records")
+    bounds = records.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    middle = bounds.lo + (bounds.hi - bounds.lo) / 2
+    topic, out, ck = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ck"
+    land_records(records.where(F.col("timestamp") < F.lit(middle)), topic)
+    for phase in range(2):
+        if phase == 1:
+            land_records(records.where(F.col("timestamp") >= F.lit(middle)), topic, append=True)
+        entries = R.stream_entries(folder_stream(spark, topic))
+        R.start_blocked_requests(entries, out, ck, {"availableNow": True}).awaitTermination()
+    first_day, last_end = _checked_range(spark, odd)
+
+    def checked(day):
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        return day >= first_day and end <= last_end.replace(tzinfo=None)
+
+    # Rows stated far in the past arrive after the watermark moved on and are
+    # dropped as late; only the checked range must agree.
+    restarted = {(r.day, r.severity): (r.denied, r.senders, r.sources) for r in spark.read.parquet(out).collect()}
+    once = {(r.day, r.severity): (r.denied, r.senders, r.sources) for r in streams.stream_blocked_requests(spark, odd).collect()}
+    assert {k: v for k, v in restarted.items() if checked(k[0])} == {k: v for k, v in once.items() if checked(k[0])}
+    assert any(checked(k[0]) for k in once)
