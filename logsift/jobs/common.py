@@ -43,12 +43,10 @@ def distinct_entries(
     a raw record is smaller than its parsed form.
     """
     records = topic_records(wire_records(spark, folder)).select(*RECORD_ID, "timestamp", "value")
-    parsed = parse_records(distinct_records(records), properties, payload, keys)
-    extra = ["payload"] if payload else []
-    entries = entries_from_lines(parsed)
-    if not properties:
-        return entries.select(*RECORD_ID, "record_ts", *[c for c in entries.columns if c not in RECORD_ID + ["record_ts"]])
-    return entry_columns(entries, extra)
+    entries = entries_from_lines(parse_records(distinct_records(records), properties, payload, keys))
+    if properties:
+        return entry_columns(entries, ["payload"] if payload else [])
+    return entries
 
 
 def distinct_rejects(spark: SparkSession, folder: str) -> DataFrame:
