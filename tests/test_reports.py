@@ -213,3 +213,22 @@ def test_reject_summary_shares(spark, odd):
             rej[(_day(ts), reason)] += 1
     got = {(r.day, r.reason): (r.rejects, r.records) for r in health.reject_summary(spark, odd).collect()}
     assert got == {k: (v, per[k[0]]) for k, v in rej.items()}
+
+
+def test_sessions_stitch_across_midnight(spark):
+    from logsift.plans.traffic import source_sessions
+
+    # Made-up entries for the test: one source active across two midnights.
+    times = ["2026-03-01 23:58:00", "2026-03-02 00:02:00", "2026-03-02 12:00:00", "2026-03-02 23:57:00",
+             "2026-03-03 00:01:00", "2026-03-03 00:05:30", "2026-03-03 00:20:00"]
+    rows = [("t", 0, i, dt.datetime.fromisoformat(t), {"srcip": ("1.1.1.1", None)}) for i, t in enumerate(times)]
+    df = spark.createDataFrame(
+        rows, "topic string, partition int, offset long, timestamp timestamp, properties map<string, struct<str:string, num:double>>"
+    )
+    got = sorted((str(r.session_start), r.requests) for r in source_sessions(df).collect())
+    assert got == [
+        ("2026-03-01 23:58:00", 2),
+        ("2026-03-02 12:00:00", 1),
+        ("2026-03-02 23:57:00", 3),
+        ("2026-03-03 00:20:00", 1),
+    ]
