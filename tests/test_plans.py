@@ -30,3 +30,10 @@ def test_topic_filter_reaches_the_scan(spark, sf001):
     plan = _plan(traffic.blocked_requests(spark, sf001))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,syslog)]" in plan
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
+
+
+def test_key_limited_parse_also_runs_regexes_once(spark, sf001):
+    df = read_table(spark, sf001, "archive_lines").withColumnRenamed("value", "line")
+    plan = _plan(classify_lines(df, keys=["action", "srcip"]).where("reason is null and properties['action'].str = 'Denied'"))
+    assert plan.count("regexp_extract(") == 1
+    assert plan.count("regexp_extract_all(") == 1
