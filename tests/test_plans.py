@@ -37,3 +37,13 @@ def test_key_limited_parse_also_runs_regexes_once(spark, sf001):
     plan = _plan(classify_lines(df, keys=["action", "srcip"]).where("reason is null and properties['action'].str = 'Denied'"))
     assert plan.count("regexp_extract(") == 1
     assert plan.count("regexp_extract_all(") == 1
+
+
+def test_spread_only_when_scan_has_fewer_tasks_than_cores(spark):
+    from logsift.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
