@@ -229,7 +229,7 @@ def window_scores(counts: DataFrame, depth: int) -> DataFrame:
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, token_logs double, score double, n_bytes bigint"
 
 
-def score_texts(docs: DataFrame, trained: Column, depth: int = 4) -> DataFrame:
+def score_texts(docs: DataFrame, trained: Column, depth: int = 5) -> DataFrame:
     """Scores every row's whole text with a model of the rows where ``trained`` holds.
 
     Returns ``doc_id``, ``held_out`` (not trained on), ``n_tokens`` (words and
