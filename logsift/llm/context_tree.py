@@ -29,7 +29,7 @@ from logsift.llm.words import LOWER, PIECE, SPACED, word_hashes
 from logsift.session import new_work_dir
 
 #: Bytes of text scored together.
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 32 << 20
 #: Context bytes that groups of windows share; above them, nodes are at most 65,536 times 255.
 ROOT = 2
 #: Stands for the end of a text: as a byte (never part of UTF-8) and as a token.
@@ -59,7 +59,7 @@ def tokens(text: str) -> np.ndarray:
 class Tally:
     """Distinct numbers and their counts, merged whenever many have gathered."""
 
-    def __init__(self, room: int = 4 << 20):
+    def __init__(self, room: int = 1 << 20):
         self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.waiting: list[np.ndarray] = []
         self.size, self.room = 0, room
