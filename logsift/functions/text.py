@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import IntegerType
 
 # A search token: a run of ASCII word characters, or several such runs joined
 # by single dots, so that an address or a dotted host name stays one token.
@@ -27,26 +24,16 @@ def is_valid_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def _count_bad_bytes(raw: bytes) -> int:
-    bad = 0
-    pos = 0
-    while True:
-        try:
-            raw[pos:].decode("utf-8")
-            return bad
-        except UnicodeDecodeError as err:
-            bad += err.end - err.start
-            pos += err.end
-
-
-@pandas_udf(IntegerType())
-def invalid_utf8_bytes(values: pd.Series) -> pd.Series:
+def invalid_utf8_bytes(value: Column) -> Column:
     """Number of bytes that belong to no valid UTF-8 sequence.
 
-    Only called on the few records that fail :func:`is_valid_utf8`; the
-    decoder's error positions give the count exactly.
+    What repair keeps are the valid bytes, so the rest is invalid.  U+FFFD
+    written out in the input is valid too; read byte by byte, its three bytes
+    look like one fixed string.
     """
-    return values.map(lambda v: None if v is None else _count_bad_bytes(bytes(v))).astype("Int32")
+    kept = F.octet_length(F.replace(decode_utf8(value), F.lit("\ufffd"), F.lit("")))
+    written = F.regexp_count(F.decode(value, "ISO-8859-1"), F.lit("\u00ef\u00bf\u00bd"))
+    return (F.octet_length(value) - kept - 3 * written).cast("int")
 
 
 def search_tokens(text: Column) -> Column:

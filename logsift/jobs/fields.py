@@ -40,7 +40,7 @@ def filter_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_text(spark: SparkSession, folder: str) -> DataFrame:
     """Entries whose raw line holds the tokens 'denied' and '10.50.0.62'."""
-    return FB.search_text(distinct_entries(spark, folder, properties=False))
+    return FB.search_text(raw_entries(spark, folder, properties=False)).distinct()
 
 
 def aggregate_by_field(spark: SparkSession, folder: str) -> DataFrame:

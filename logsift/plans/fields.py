@@ -48,16 +48,21 @@ def field_catalog(entries: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def plain_number(num: Column) -> Column:
-    """A double as plain decimal text: no exponent, no trailing '.0' on whole numbers."""
-    whole = F.when(
-        (num == F.floor(num)) & (F.abs(num) < F.lit(9.2e18)), num.cast("long").cast("string")
-    )
-    # Non-whole values: fixed 18 decimals, then trailing zeros dropped.
-    fraction = F.regexp_replace(
-        F.regexp_replace(num.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ""
-    )
-    big = num.try_cast("decimal(38,0)").cast("string")
-    return F.coalesce(whole, fraction, big, num.cast("string"))
+    """A double as decimal text in full: no exponent, no trailing '.0' on whole numbers.
+
+    Takes the shortest digits that name the double and moves their point.
+    """
+    text = F.abs(num).cast("string")
+    digits = F.regexp_extract(text, r"^(\d+)", 1)
+    fraction = F.regexp_extract(text, r"\.(\d+)", 1)
+    moved = F.coalesce(F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int"), F.lit(0))
+    whole = F.length(digits) + moved  # digits before the point
+    shifted = F.concat(F.repeat(F.lit("0"), F.greatest(-whole, F.lit(0))), digits, fraction, F.repeat(F.lit("0"), F.greatest(whole, F.lit(0))))
+    at = F.greatest(whole, F.lit(0))
+    number = F.concat(F.ltrim(F.substring(shifted, F.lit(1), at), F.lit("0")), F.lit("."), F.rtrim(F.substring(shifted, at + 1, F.length(shifted)), F.lit("0")))
+    number = F.regexp_replace(F.regexp_replace(number, r"\.$", ""), r"^(\.|$)", "0$1")
+    sign = F.when((num < 0) & (number != "0"), "-").otherwise("")
+    return F.when(text.rlike(r"^\d"), F.concat(sign, number)).otherwise(num.cast("string"))
 
 
 def property_value_top(entries: DataFrame, k: int = 5, distinct: bool = True) -> DataFrame:

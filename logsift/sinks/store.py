@@ -18,6 +18,7 @@ day it holds.  :func:`compact_days` later folds small files together.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,29 +77,19 @@ def index_pattern_like(pattern: str) -> str:
 
 
 def scan(
-    store: DataFrame,
-    pattern: str = "syslog*",
-    start: dt.datetime | None = None,
-    end: dt.datetime | None = None,
-    max_lateness: dt.timedelta | None = None,
+    store: DataFrame, pattern: str = "syslog*", start: dt.datetime | None = None, end: dt.datetime | None = None
 ) -> DataFrame:
     """Stored entries whose index name matches ``pattern`` and time is in [start, end).
 
-    Days are routed by arrival, so a late entry can sit in any later day:
-    without ``max_lateness`` every day is scanned.  With it, only days from
-    the start date to ``end + max_lateness`` are read (partition pruning).
+    Days are routed by arrival, so a late entry, or one whose clock runs ahead,
+    can sit in any day: every day is scanned, and the time bounds are pushed to
+    its files.
     """
     df = store.where(F.col("index_name").like(index_pattern_like(pattern)))
     if start is not None:
-        lo = F.lit(start).cast("timestamp")
-        df = df.where(F.col("timestamp") >= lo)
-        if max_lateness is not None:
-            df = df.where(F.col("index_date") >= F.to_date(lo))
+        df = df.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
     if end is not None:
-        hi = F.lit(end).cast("timestamp")
-        df = df.where(F.col("timestamp") < hi)
-        if max_lateness is not None:
-            df = df.where(F.col("index_date") <= F.to_date(hi + F.make_interval(secs=F.lit(max_lateness.total_seconds()))))
+        df = df.where(F.col("timestamp") < F.lit(end).cast("timestamp"))
     return df
 
 
@@ -182,7 +173,7 @@ def compact_days(
         rows.coalesce(files).write.mode("overwrite").parquet(staging.toString())
         retired = []
         for old in olds:
-            hidden = Path(day_path, "_retired-" + old.getName())
+            hidden = Path(day_path, "_retired-" + old.getName().replace("=", "-"))  # a name with "=" would be read
             fs.rename(old, hidden)
             retired.append(hidden)
         fs.rename(staging, target)
@@ -196,7 +187,8 @@ def upsert(spark: SparkSession, path: str, batch_df: DataFrame, batch: str, key=
     Rows whose identity is already stored in the same day are left out, so a
     replayed or overlapping batch adds nothing twice.  A record's identity
     fixes its line and arrival time, hence its day, so only the days the
-    batch touches are compared.
+    batch touches are compared.  Every call writes under a name of its own,
+    made from ``batch``, so it never replaces rows that are stored already.
     """
     days = batch_df.select("index_date").distinct()
     try:
@@ -206,4 +198,4 @@ def upsert(spark: SparkSession, path: str, batch_df: DataFrame, batch: str, key=
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         fresh = batch_df
-    write_batch(fresh.dropDuplicates(list(key)), path, batch)
+    write_batch(fresh.dropDuplicates(list(key)), path, f"{batch}-{uuid.uuid4().hex[:12]}")

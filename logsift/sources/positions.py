@@ -7,10 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Positions hold one row per topic partition; above this many rows they are
-# joined by shuffle instead of being broadcast.
-MAX_BROADCAST_POSITIONS = 100_000
-
 
 def since(records: DataFrame, start: dt.datetime) -> DataFrame:
     """Records whose record (arrival) timestamp is at or after ``start``.
@@ -21,12 +17,6 @@ def since(records: DataFrame, start: dt.datetime) -> DataFrame:
     return records.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after the position of their (topic, partition).
 
@@ -34,6 +24,5 @@ def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     a position start at their earliest record; a position past a partition's
     end leaves nothing of it.
     """
-    pos = bounded_broadcast(positions, MAX_BROADCAST_POSITIONS)
-    joined = records.join(pos, ["topic", "partition"], "left")
+    joined = records.join(positions, ["topic", "partition"], "left")
     return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).drop("position")

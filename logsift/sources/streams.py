@@ -32,7 +32,7 @@ def kafka_read_options(
     """
     if not servers:
         raise ValueError("a broker list is required")
-    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic}
     if start is not None:
         millis = int(start.replace(tzinfo=start.tzinfo or dt.timezone.utc).timestamp() * 1000)
         opts["startingTimestamp"] = str(millis)

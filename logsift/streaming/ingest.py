@@ -37,7 +37,6 @@ class IngestSettings:
     prefix: str = "syslog"
     topic: str = "syslog"
     positions: str | None = None
-    redelivery_horizon: str | None = None
 
     def validate(self) -> "IngestSettings":
         for name in ("store", "quarantine", "checkpoint"):
@@ -54,22 +53,16 @@ def run_name(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
 
 
-def prepare(records: DataFrame, topic: str | None = "syslog", redelivery_horizon: str | None = None) -> DataFrame:
+def prepare(records: DataFrame, topic: str | None = "syslog") -> DataFrame:
     """Records of the topic, copies dropped, parsed; ``ingest_ts`` is the arrival time.
 
     The arrival time is set here, in the streaming plan, so a replayed
-    batch routes every row to the same day again.  Without a
-    ``redelivery_horizon`` every identity seen stays in the stream state, so
-    a copy is dropped however late it comes.  With one (say '1 day'), state
-    for an identity expires that long after its record time, which bounds
-    the state; a record arriving later than the horizon behind the newest
-    record time is then dropped as late, so set it above the worst delay.
+    batch routes every row to the same day again.  On a stream, every identity
+    seen stays in the state, so a copy is dropped however late it comes; in
+    batch, copies are identical rows.
     """
     recs = records if topic is None else records.where(F.col("topic") == topic)
-    if redelivery_horizon and recs.isStreaming:
-        recs = recs.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
-    else:
-        recs = recs.dropDuplicates(RECORD_ID)
+    recs = recs.dropDuplicates(RECORD_ID) if recs.isStreaming else recs.distinct()
     return parse_records(recs).withColumn("ingest_ts", F.col("record_ts"))
 
 
@@ -104,7 +97,7 @@ def start_ingest(
     spark = records.sparkSession
     mark_store(spark, settings.store)
     run = run_name(settings.checkpoint)
-    parsed = prepare(records, settings.topic, settings.redelivery_horizon)
+    parsed = prepare(records, settings.topic)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_parsed(batch, settings, f"{run}-{batch_id:06d}")
@@ -114,19 +107,19 @@ def start_ingest(
     return writer.start()
 
 
-def run_with_retries(start, attempts: int = 3, delay_seconds: float = 10.0) -> None:
+def run_with_retries(start, restarts: int = 3, delay_seconds: float = 10.0) -> None:
     """Run a streaming query to its end, restarting it on failure.
 
     ``start`` starts the query (on its checkpoint); a failed run is restarted
-    after ``delay_seconds``, at most ``attempts`` times in all.
+    after ``delay_seconds``, at most ``restarts`` times.
     """
-    for attempt in range(1, attempts + 1):
+    for left in range(restarts, -1, -1):
         query = start()
         try:
             query.awaitTermination()
             return
         except StreamingQueryException:
-            if attempt == attempts:
+            if not left:
                 raise
             time.sleep(delay_seconds)
 

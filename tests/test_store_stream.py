@@ -144,16 +144,6 @@ def test_publish_then_parse_round_trips(spark, odd):
     assert recs.select("partition", "offset").distinct().count() == n
 
 
-def test_ingest_with_redelivery_horizon(spark, odd, scratch):
-    settings = IngestSettings(
-        store=f"{scratch}/s", quarantine=f"{scratch}/q", checkpoint=f"{scratch}/c", redelivery_horizon="30 days"
-    )
-    topic = f"{scratch}/topic"
-    land_records(read_table(spark, odd, "wire_records"), topic)
-    start_ingest(folder_stream(spark, topic), settings, {"availableNow": True}).awaitTermination()
-    assert _ids(S.read_store(spark, settings.store)) == _ids(parsing.parse_entries(spark, odd))
-
-
 def test_routing_across_midnight_and_retention_boundary(spark, scratch):
     # Made-up stored rows for the test, one second either side of midnight.
     rows = [
@@ -173,16 +163,24 @@ def test_routing_across_midnight_and_retention_boundary(spark, scratch):
     assert [r.id for r in S.read_store(spark, path).collect()] == [3]
 
 
-def test_bounded_scan_prunes_day_partitions(spark, scratch):
-    df = spark.createDataFrame(
-        [(1, dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc))], "id int, ingest_ts timestamp"
-    ).withColumn("timestamp", F.col("ingest_ts"))
+def test_scan_finds_entries_whose_clock_runs_ahead(spark, scratch):
+    arrived, said = dt.datetime(2026, 3, 5, 23, 55, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 6, 0, 2, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(1, arrived, said)], "id int, ingest_ts timestamp, timestamp timestamp")
     path = f"{scratch}/store"
     S.mark_store(spark, path)
     S.write_batch(S.route(df, "syslog"), path, "b1")
-    start = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
-    end = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
-    q = S.scan(S.read_store(spark, path), "syslog*", start, end, max_lateness=dt.timedelta(days=2))
-    plan = q._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(index_date" in plan
-    assert q.count() == 1
+    start = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
+    assert S.scan(S.read_store(spark, path), "syslog*", start, start + dt.timedelta(days=1)).count() == 1
+
+
+def test_repeated_upserts_keep_stored_rows(spark, scratch):
+    arrived = dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)
+    path = f"{scratch}/store"
+
+    def merge(*offsets):
+        rows = spark.createDataFrame([("syslog", 0, o, arrived) for o in offsets], "topic string, partition int, offset bigint, ingest_ts timestamp")
+        S.upsert(spark, path, S.route(rows, "syslog"), "merge")
+
+    for offsets in ((2, 3), (2, 3, 4), (2, 3, 4)):
+        merge(*offsets)
+    assert sorted(r.offset for r in S.read_store(spark, path).collect()) == [2, 3, 4]
