@@ -4,7 +4,8 @@ Components are found with the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 every round is a few joins and aggregations over the edge list, the number
 of rounds grows with the logarithm of the graph size rather than its
-diameter, and no node's neighbourhood is ever collected in one place.  Each
+diameter.  Rows that share a node are joined in several parts, so a hub's
+neighbours and a large component's members are spread over many tasks.  Each
 round's edges are checkpointed to the session's checkpoint folder, which
 keeps the lineage short and lets a lost executor recompute one round only.
 """
@@ -18,7 +19,8 @@ from logsift.functions.props import is_denied, prop_str
 from logsift.schema import RECORD_ID
 from logsift.session import shared_root
 
-MAX_ROUNDS = 64
+#: Tasks that the rows of one node are dealt over in a join.
+PARTS = 16
 GRAPH_KEYS = ("action", "srcip", "dstIp")
 
 
@@ -28,11 +30,22 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
+def _join_in_parts(rows: DataFrame, per_key: DataFrame, key: str, by: str) -> DataFrame:
+    """Join ``rows`` with the one row that ``per_key`` has for each key.
+
+    A key's rows are dealt over parts by a hash of ``by``, and the key's one row is
+    copied to each part, so no key has to fit one task.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
+    copied = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return dealt.join(copied, [key, "_part"]).drop("_part")
+
+
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the node's smallest neighbour."""
     s = _both_ways(edges)
     m = s.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = s.join(m, "src").where(F.col("dst") > F.col("src")).select(
+    out = _join_in_parts(s, m, "src", "dst").where(F.col("dst") > F.col("src")).select(
         F.col("dst").alias("u"), F.col("m").alias("v")
     )
     return out.where(F.col("u") != F.col("v")).distinct()
@@ -42,7 +55,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     o = edges.select(F.greatest("u", "v").alias("src"), F.least("u", "v").alias("dst"))
     m = o.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = o.join(m, "src").select(F.col("dst").alias("u"), F.col("m").alias("v"))
+    linked = _join_in_parts(o, m, "src", "dst").select(F.col("dst").alias("u"), F.col("m").alias("v"))
     own = m.select(F.col("src").alias("u"), F.col("m").alias("v"))
     out = linked.unionByName(own)
     return out.where(F.col("u") != F.col("v")).distinct()
@@ -64,21 +77,19 @@ def components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     shared_root(edges.sparkSession)
     current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = small_star(large_star(current)).checkpoint()
-        if _same(current, nxt):
-            current = nxt
-            break
+        settled = _same(current, nxt)
         current = nxt
-    else:
-        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
+        if settled:
+            break
     # Settled edges form stars around each component's smallest address.
     lowest = _both_ways(current).groupBy("src").agg(F.min("dst").alias("low"))
     labelled = nodes.join(lowest, nodes["address"] == lowest["src"], "left").select(
         "address", F.least(F.coalesce("low", "address"), F.col("address")).alias("component")
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("address", "component", "size")
+    return _join_in_parts(labelled, sizes, "component", "address").select("address", "component", "size")
 
 
 def contact_graph(entries: DataFrame, distinct: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,9 @@
 """Lifecycle policies over the daily index catalogue.
 
-Policies are configuration: a short list of name patterns with a retention
-in days.  They are read once (with a size check) and turned into one
-ordered CASE expression, so matching a large catalogue is a plain
-projection rather than a join of every index against every pattern.
+A policy names indices by a pattern in which ``*`` stands for any text.  What
+stands before the first ``*`` must begin the index's name, so names are joined
+with the policies on their beginnings, and only those that share one are held
+against the whole pattern.  Neither side has to be small.
 """
 
 from __future__ import annotations
@@ -13,18 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Refuse policy tables beyond this size; a policy list is hand-written.
-MAX_POLICIES = 10_000
-
 INDEX_DATE_FORMAT = "yyyy-MM-dd"
 
 
-def glob_to_like(pattern: str) -> str:
-    """A name pattern where '*' is any text, as an SQL LIKE pattern."""
-    escaped = pattern.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-    return escaped.replace("*", "%")
-
-
 def index_date_of(name: Column) -> Column:
     """The date named by the last ten characters, when they are a real
     yyyy-MM-dd date preceded by '-'; else null."""
@@ -35,25 +26,23 @@ def index_date_of(name: Column) -> Column:
     return F.when(shaped, F.try_to_date(tail, INDEX_DATE_FORMAT))
 
 
-def _policy_rows(policies: DataFrame) -> list:
-    rows = (
-        policies.where(F.col("enabled"))
-        .select("policy_name", "index_pattern", "delete_after_days", "priority")
-        .limit(MAX_POLICIES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"more than {MAX_POLICIES} enabled policies")
-    # Highest priority first; ties go to the smaller policy name.
-    return sorted(rows, key=lambda r: (-r.priority, r.policy_name))
-
+def applying_policies(names: DataFrame, policies: DataFrame) -> DataFrame:
+    """``index_name``, ``policy_name``, ``delete_after_days`` for every name that an enabled policy matches.
 
-def _first_match(name: Column, rows: list, value) -> Column:
-    expr = None
-    for r in rows:
-        hit = name.like(glob_to_like(r.index_pattern))
-        expr = F.when(hit, value(r)) if expr is None else expr.when(hit, value(r))
-    return expr if expr is not None else F.lit(None)
+    The highest priority wins, then the smaller policy name.
+    """
+    literal = F.regexp_replace("index_pattern", r"([\\%_])", r"\\$1")
+    rules = policies.where("enabled").select(
+        F.substring_index("index_pattern", "*", 1).alias("start"),
+        F.replace(literal, F.lit("*"), F.lit("%")).alias("like"),
+        F.struct(F.col("priority").isNull(), -F.col("priority"), "policy_name", "delete_after_days").alias("policy"),
+    )
+    name = F.col("index_name")
+    starts = F.transform(F.sequence(F.lit(0), F.length(name)), lambda n: F.substring(name, F.lit(1), n))
+    begun = names.select("index_name").distinct().select("index_name", F.explode(starts).alias("start"))
+    hits = begun.join(rules, "start").where(F.like(name, F.col("like")))
+    best = hits.groupBy("index_name").agg(F.min("policy").alias("policy"))
+    return best.select("index_name", "policy.policy_name", "policy.delete_after_days")
 
 
 def apply_retention_policies(
@@ -66,28 +55,24 @@ def apply_retention_policies(
     the policy's days before ``as_of``.  Names starting with '.' are never
     deleted.
     """
-    rows = _policy_rows(policies)
-    name = F.col("index_name")
-    policy = _first_match(name, rows, lambda r: F.lit(r.policy_name)).cast("string")
-    days = _first_match(
-        name,
-        rows,
-        lambda r: F.lit(r.delete_after_days).cast("int"),
-    ).cast("int")
+    decided = inventory.select("index_name", "docs_count", "store_bytes").join(
+        applying_policies(inventory, policies), "index_name", "left"
+    )
+    name, policy, days = F.col("index_name"), F.col("policy_name"), F.col("delete_after_days")
     day = index_date_of(name)
     delete = (
         policy.isNotNull()
         & days.isNotNull()
         & day.isNotNull()
         & ~name.startswith(".")
-        & (day <= F.date_sub(F.lit(as_of), days))
+        & (day <= F.date_sub(F.lit(as_of), days.cast("int")))
     )
-    return inventory.select(
+    return decided.select(
         "index_name",
-        policy.alias("policy_name"),
+        "policy_name",
         day.alias("index_date"),
         F.coalesce(delete, F.lit(False)).alias("delete"),
-        days.alias("delete_after_days"),
+        days.cast("int").alias("delete_after_days"),
         "docs_count",
         "store_bytes",
     )
