@@ -12,7 +12,10 @@ day is one ``index_date`` folder, so retention removes days as folders and
 readers never see half a day.
 
 Writes add no shuffle: each task writes its rows sorted by day, one file per
-day it holds.  :func:`compact_days` later folds small files together.
+day it holds.  :func:`compact_days` later folds small files together: it writes
+a day's rows to a new folder and then publishes one small file that names the
+new folder and those it replaces.  :func:`read_store` follows these files, so
+read a store through it.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pyspark.sql import functions as F
 PREFIX_PATTERN = re.compile(r"[a-z0-9_-]+")
 INDEX_NAME_FORMAT = "yyyy-MM-dd"
 MARKER = "_logsift_store"
+#: Folders that compaction writes, and the files that publish them.
+COMPACTED, SWAP = "batch=compacted-", "_compaction-"
 
 
 def check_prefix(prefix: str) -> str:
@@ -66,9 +71,40 @@ def write_quarantine(rejects: DataFrame, path: str, batch: str) -> None:
     _dynamic(out.write).partitionBy("batch").parquet(path)
 
 
+def _live_folders(fs, day_path, jvm) -> tuple[list, int]:
+    """A day's folders that hold its rows now, and how often the day was compacted."""
+    folders, replaced, published, swaps = {}, set(), set(), 0
+    for status in fs.listStatus(day_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            folders[name] = status.getPath()
+        elif name.startswith(SWAP):
+            stream = fs.open(status.getPath())
+            new, *old = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+            stream.close()
+            published.add(new)
+            replaced.update(old)
+            swaps += 1
+    live = [
+        path for name, path in sorted(folders.items())
+        if name not in replaced and (name in published or not name.startswith(COMPACTED))
+    ]
+    return live, swaps
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The whole store as one table; the ``batch`` column is dropped."""
-    return spark.read.option("basePath", path).parquet(path).drop("batch")
+    """The whole store as one table; the ``batch`` column is dropped.
+
+    Of a compacted day, the compacted rows are read and not those they replace,
+    even if a replayed batch has written them again.
+    """
+    fs, hpath, jvm = _fs(spark, path)
+    live = []
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            if status.isDirectory() and status.getPath().getName().startswith("index_date="):
+                live += [p.toString() for p in _live_folders(fs, status.getPath(), jvm)[0]]
+    return spark.read.option("basePath", path).parquet(*(live or [path])).drop("batch")
 
 
 def index_pattern_like(pattern: str) -> str:
@@ -99,6 +135,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def mark_store(spark: SparkSession, path: str) -> None:
     """Leave a marker that this folder is a store laid out by this library."""
     fs, hpath, jvm = _fs(spark, path)
@@ -142,43 +184,39 @@ def expire_days(spark: SparkSession, path: str, as_of: dt.date, days: int) -> li
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 
-def compact_days(
-    spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES, batch: str = "compacted"
-) -> None:
+def compact_days(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each day of a store into few files, keeping every row and its day.
 
     A day gets one file per ``target_file_bytes`` of its current size, so a
     large day is still rewritten by many tasks.
 
-    A day is rewritten into a hidden staging folder; the day's old batch
-    folders are then renamed to hidden names and the staging folder renamed
-    into place, and only then are the old folders removed.  Each rename is
-    atomic, but a reader listing the day between them can find it empty for
-    that instant; file systems offer no atomic swap of a folder, which needs
-    a table format.  Run compaction on days that are no longer written to.
+    The new folder counts from the moment the file that names it appears, which
+    is one rename; a run that ends earlier changes nothing.  The folders it
+    replaces stay, for readers that have begun, until the day expires.  Compact
+    days that no new batches are written to, one run at a time.
     """
     fs, found = _store_days(spark, path)
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
-    store = read_store(spark, path)
-    for day, day_path in sorted(found):
-        olds = [s.getPath() for s in fs.listStatus(day_path) if s.isDirectory() and s.getPath().getName().startswith("batch=")]
-        target = Path(day_path, f"batch={batch}")
-        if len(olds) == 1 and olds[0].getName() == target.getName():
+    for _, day_path in sorted(found, key=lambda day: day[0]):
+        live, swaps = _live_folders(fs, day_path, jvm)
+        if len(live) < 2:
             continue
-        staging = Path(day_path, f"_staging-{batch}")
-        size = fs.getContentSummary(day_path).getLength()
-        files = max(1, -(-size // target_file_bytes))
-        rows = store.where(F.col("index_date") == F.lit(day)).drop("index_date")
-        rows.coalesce(files).write.mode("overwrite").parquet(staging.toString())
-        retired = []
-        for old in olds:
-            hidden = Path(day_path, "_retired-" + old.getName().replace("=", "-"))  # a name with "=" would be read
-            fs.rename(old, hidden)
-            retired.append(hidden)
-        fs.rename(staging, target)
-        for hidden in retired:
-            fs.delete(hidden, True)
+        name = COMPACTED + uuid.uuid4().hex[:12]
+        size = sum(fs.getContentSummary(folder).getLength() for folder in live)
+        rows = spark.read.parquet(*[folder.toString() for folder in live]).drop("batch")
+        rows.coalesce(max(1, -(-size // target_file_bytes))).write.parquet(Path(day_path, name).toString())
+        publish_swap(fs, Path, day_path, swaps, [name, *(folder.getName() for folder in live)])
+
+
+def publish_swap(fs, Path, day_path, number: int, names: list[str]) -> None:
+    """Let the first folder of ``names`` take the place of the others, in one rename."""
+    draft = Path(day_path, f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray("\n".join(names).encode()))
+    out.close()
+    if not fs.rename(draft, Path(day_path, f"{SWAP}{number:06d}")):
+        raise RuntimeError(f"another compaction has changed {day_path.toString()}")
 
 
 def upsert(spark: SparkSession, path: str, batch_df: DataFrame, batch: str, key=("topic", "partition", "offset")) -> None:

@@ -24,7 +24,10 @@ from pyspark.sql.utils import StreamingQueryException
 
 from logsift.operators.parse import entries_from_lines, entry_columns, parse_records, rejects_from_lines
 from logsift.schema import RECORD_ID
-from logsift.sinks.store import check_prefix, mark_store, route, write_batch, write_quarantine
+from logsift.sinks.store import check_prefix, make_folder, mark_store, route, write_batch, write_quarantine
+
+
+POSITIONS = "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp, batch string"
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,7 @@ class IngestSettings:
     prefix: str = "syslog"
     topic: str = "syslog"
     positions: str | None = None
+    group: str = "syslog-ingest"
 
     def validate(self) -> "IngestSettings":
         for name in ("store", "quarantine", "checkpoint"):
@@ -44,6 +48,8 @@ class IngestSettings:
                 raise ValueError(f"{name} path is required")
         if len({self.store, self.quarantine, self.checkpoint}) < 3:
             raise ValueError("store, quarantine and checkpoint must be different paths")
+        if not self.topic or not self.group:
+            raise ValueError("topic and group need a name")
         check_prefix(self.prefix)
         return self
 
@@ -75,15 +81,30 @@ def write_parsed(batch: DataFrame, settings: IngestSettings, batch_name: str) ->
         rejects = rejects_from_lines(batch).select(*RECORD_ID, "value", "reason")
         write_quarantine(rejects, settings.quarantine, batch_name)
         if settings.positions:
-            commit_positions(batch, settings.positions, batch_name)
+            commit_positions(batch, settings.positions, settings.group, batch_name)
     finally:
         batch.unpersist()
 
 
-def commit_positions(batch: DataFrame, path: str, batch_name: str) -> None:
-    """Record the next offset to read per topic partition after a written batch."""
-    nxt = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-    out = nxt.withColumn("committed_at", F.current_timestamp()).withColumn("batch", F.lit(batch_name))
+def read_positions(spark: SparkSession, path: str) -> DataFrame:
+    """All commits below ``path``, one row per group, topic partition and written batch."""
+    return spark.read.schema(POSITIONS).parquet(path)
+
+
+def commit_positions(batch: DataFrame, path: str, group: str, batch_name: str) -> None:
+    """Record the group's next offset to read per topic partition after a written batch.
+
+    A batch of older records doesn't lower a position that was committed before.
+    """
+    earlier = read_positions(batch.sparkSession, path).where(F.col("group_id") == group)
+    reached = batch.select("topic", "partition", (F.col("offset") + 1).alias("committed_offset"))
+    touched = reached.groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"))
+    nxt = touched.unionByName(earlier.select("topic", "partition", "committed_offset"))
+    out = nxt.groupBy(F.lit(group).alias("group_id"), "topic", "partition").agg(
+        F.max("committed_offset").alias("committed_offset"),
+        F.current_timestamp().alias("committed_at"),
+        F.lit(batch_name).alias("batch"),
+    )
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
@@ -96,6 +117,8 @@ def start_ingest(
     settings.validate()
     spark = records.sparkSession
     mark_store(spark, settings.store)
+    if settings.positions:
+        make_folder(spark, settings.positions)
     run = run_name(settings.checkpoint)
     parsed = prepare(records, settings.topic)
 

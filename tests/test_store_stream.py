@@ -83,10 +83,66 @@ def test_compaction_keeps_rows_and_days(spark, odd):
     S.compact_days(spark, path)
     after = sorted(S.read_store(spark, path).select(*RECORD_ID, "index_date", "message").collect())
     assert before == after
-    day_dirs = [d for d in os.listdir(path.replace("file:", "")) if d.startswith("index_date=")]
-    for d in day_dirs:
-        batches = [b for b in os.listdir(os.path.join(path.replace("file:", ""), d)) if not b.startswith(("_", "."))]
-        assert batches == ["batch=compacted"]
+    read = {os.path.dirname(file) for file in S.read_store(spark, path).inputFiles()}
+    assert all(os.path.basename(folder).startswith("batch=compacted-") for folder in read)
+    assert len(read) == len({os.path.dirname(folder) for folder in read}) == len({row.index_date for row in before})
+
+
+def test_a_compaction_that_stops_halfway_changes_nothing(spark, odd, monkeypatch):
+    path = store.build_store(spark, odd, "half-compacted", batches=2)
+    before = _ids(S.read_store(spark, path))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "publish_swap", stop)
+        with pytest.raises(KeyboardInterrupt):
+            S.compact_days(spark, path)
+    assert _ids(S.read_store(spark, path)) == before
+    S.compact_days(spark, path)
+    assert _ids(S.read_store(spark, path)) == before
+
+
+def test_a_replayed_batch_adds_nothing_to_compacted_days(spark, odd):
+    path = store.build_store(spark, odd, "replayed", batches=2)
+    before = _ids(S.read_store(spark, path))
+    S.compact_days(spark, path)
+    slot = F.pmod(F.xxhash64(*RECORD_ID), F.lit(2))
+    S.write_batch(store.ingested_rows(spark, odd).where(slot == 1), path, "b000001")
+    assert _ids(S.read_store(spark, path)) == before
+
+
+def test_committed_positions_leave_nothing_to_read(spark, odd):
+    ends = {}
+    for r in read_table(spark, odd, "wire_records").where("topic = 'syslog'").collect():
+        ends[r.partition] = max(ends.get(r.partition, 0), r.offset + 1)
+    rows = streams.stream_committed_positions(spark, odd, "nightly").collect()
+    assert {(r.group_id, r.topic, r.partition): r.committed_offset for r in rows} == {("nightly", "syslog", p): end for p, end in ends.items()}
+
+
+def test_older_records_lower_no_position(spark, scratch):
+    from logsift.plans.health import committed_positions
+    from logsift.streaming.ingest import commit_positions, read_positions
+
+    S.make_folder(spark, f"{scratch}/positions")
+    for batch, group, offset in (("1", "a", 9), ("2", "a", 4), ("2", "a", 4), ("3", "b", 1)):
+        rows = spark.createDataFrame([("syslog", 0, offset)], "topic string, partition int, offset bigint")
+        commit_positions(rows, f"{scratch}/positions", group, batch)
+    found = committed_positions(read_positions(spark, f"{scratch}/positions")).collect()
+    assert {r.group_id: r.committed for r in found} == {"a": 10, "b": 2}
+
+
+def test_program_checks_its_arguments_and_ingests(spark, odd, scratch):
+    from logsift.ingest_main import arguments, main
+
+    folders = [f"--{name}={scratch}/{name}" for name in ("store", "quarantine", "checkpoint")]
+    for wrong in ([], ["--servers=broker"], ["--records=x", "--start=2026-03-05"], ["--records=x", "--prefix=Bad Prefix"]):
+        with pytest.raises(SystemExit):
+            arguments([*folders, *wrong])
+    land_records(read_table(spark, odd, "wire_records"), f"{scratch}/topic")
+    main([*folders, f"--records={scratch}/topic", "--once"])
+    assert _ids(S.read_store(spark, f"{scratch}/store")) == _ids(parsing.parse_entries(spark, odd))
 
 
 def test_upsert_equals_full_ingest(spark, odd):
