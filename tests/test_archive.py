@@ -25,3 +25,21 @@ def test_lines_keep_numbers_cr_and_mark(spark, scratch):
         ("syslog.log", 3, "second line"),
         ("syslog.log", 4, "last"),
     ]
+
+
+def test_files_larger_than_a_split_keep_their_line_numbers(spark, scratch):
+    # Made-up lines for the test.
+    lines = {name: [f"{name} line {n}" + "x" * (n % 50) for n in range(1, 400)] for name in ("a", "b")}
+    lines["b"][0] = "\ufeff" + lines["b"][0]
+    for name, texts in lines.items():
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write("\n".join(texts).encode() + b"\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_archive_files(spark, scratch)
+        got = sorted((os.path.basename(r.file_path), r.line_no, r.value) for r in rows.collect())
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(name, n, text) for name, texts in lines.items() for n, text in enumerate(texts, 1)]
