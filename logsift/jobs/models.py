@@ -19,13 +19,12 @@ def host_contact_components(spark: SparkSession, folder: str) -> DataFrame:
 def attack_source_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Attack scores per (source address, hour), learned from analyst verdicts.
 
-    A random 30% of labelled pairs is held out; the fitted pipeline is saved
+    About 30% of each verdict's pairs are held out; the fitted pipeline is saved
     beside the run's other outputs.
     """
     features = M.pair_features(raw_entries(spark, folder, keys=M.FEATURE_KEYS)).persist()
     fitted = M.fit_attack_model(features, read_table(spark, folder, "source_labels"))
-    if fitted.model is not None:
-        fitted.model.write().overwrite().save(new_work_dir(spark, "attack-model"))
+    fitted.model.write().save(new_work_dir(spark, "attack-model"))
     return M.score_pairs(features, fitted)
 
 

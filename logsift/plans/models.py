@@ -81,10 +81,10 @@ def majority_labels(labels: DataFrame) -> DataFrame:
 
 @dataclass
 class AttackModel:
-    model: PipelineModel | None
-    holdout_auc: float | None
-    train_rows: int
-    holdout_rows: int
+    """``aucs`` holds the area under the ROC curve of each fold whose held-out pairs have both verdicts."""
+
+    model: PipelineModel
+    aucs: list[float]
 
 
 def _pipeline() -> Pipeline:
@@ -97,38 +97,46 @@ def _pipeline() -> Pipeline:
     )
 
 
-def fit_attack_model(features: DataFrame, labels: DataFrame, holdout: float = 0.3, seed: int = 7) -> AttackModel:
-    """Fit on labelled pairs, keeping a random ``holdout`` share out for the AUC.
+def held_out_pairs(labelled: DataFrame, fold: int, share: float) -> DataFrame:
+    """``labelled`` with ``held_out``: true for about ``share`` of each verdict's pairs.
+
+    A hash of pair and fold decides, so every run and cluster holds out the same
+    pairs.  The pair with a verdict's largest hash always stays in training.
+    """
+    place = F.pmod(F.xxhash64(F.lit(fold), "srcip", "hour"), F.lit(1 << 30)) / float(1 << 30)
+    placed = labelled.withColumn("place", place)
+    last = {row.label: row.last for row in placed.groupBy("label").agg(F.max("place").alias("last")).collect()}
+    if len(last) < 2:
+        raise ValueError("the labelled pairs hold one verdict only; a model needs both")
+    limit = F.when(F.col("label") == 1, last[1.0]).otherwise(last[0.0])
+    return placed.withColumn("held_out", (F.col("place") < share) & (F.col("place") < limit)).drop("place")
+
+
+def fit_attack_model(features: DataFrame, labels: DataFrame, holdout: float = 0.3, folds: int = 3) -> AttackModel:
+    """Fit on labelled pairs, keeping a ``holdout`` share of each verdict out.
 
-    Only the held-out pairs' labels are withheld from training; their
-    features come from the traffic like every other pair's.
+    The model returned is that of the first fold; the other folds only measure
+    how well held-out pairs are ranked.  Labels that hold one verdict only raise
+    a ``ValueError``.
     """
-    labelled = features.join(majority_labels(labels), ["srcip", "hour"])
-    train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
-    train_classes = train.select("label").distinct().count()
-    n_train, n_test = train.count(), test.count()
-    if train_classes < 2:
-        return AttackModel(None, None, n_train, n_test)
-    model = _pipeline().fit(train)
-    auc = None
-    if n_test and test.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-            model.transform(test)
-        )
-    return AttackModel(model, auc, n_train, n_test)
-
-
-def rule_score(features: DataFrame) -> DataFrame:
-    """A label-free score in [0, 1] for when verdicts cannot train a model:
-    mostly denied traffic spread over many ports and targets."""
-    raw = F.col("denied_share") * (F.col("log_ports") + F.col("log_targets") + F.col("log_requests"))
-    return features.withColumn("score", raw / (raw + F.lit(3.0)))
+    labelled = features.join(majority_labels(labels), ["srcip", "hour"]).persist()
+    model, aucs = None, []
+    for fold in range(folds):
+        split = held_out_pairs(labelled, fold, holdout)
+        test = split.where("held_out")
+        measured = test.select("label").distinct().count() == 2
+        if model and not measured:
+            continue
+        fitted = _pipeline().fit(split.where("not held_out"))
+        model = model or fitted
+        if measured:
+            aucs.append(BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(fitted.transform(test)))
+    labelled.unpersist()
+    return AttackModel(model, aucs)
 
 
 def score_pairs(features: DataFrame, fitted: AttackModel) -> DataFrame:
     """(srcip, hour, score) with score the attack probability."""
-    if fitted.model is None:
-        return rule_score(features).select("srcip", "hour", "score")
     scored = fitted.model.transform(features)
     return scored.select("srcip", "hour", vector_to_array("probability")[1].alias("score"))
 
