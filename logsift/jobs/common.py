@@ -50,7 +50,6 @@ def distinct_entries(
 
 
 def distinct_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """One reject per distinct syslog record that gives no entry."""
-    records = topic_records(wire_records(spark, folder)).select(*RECORD_ID, "timestamp", "value")
-    parsed = parse_records(distinct_records(records), properties=False)
-    return rejects_from_lines(parsed).select(*RECORD_ID, "value", "reason")
+    """One reject per distinct syslog record that gives no entry; only rejects are shuffled."""
+    parsed = parsed_syslog(spark, folder, properties=False)
+    return rejects_from_lines(parsed).select(*RECORD_ID, "value", "reason").distinct()

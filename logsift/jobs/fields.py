@@ -10,32 +10,32 @@ from logsift.plans import fields as FB
 
 def field_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Property keys with number and text counts; mixed keys flagged."""
-    return FB.field_catalog(raw_entries(spark, folder))
+    return FB.field_catalog(distinct_entries(spark, folder), distinct=False)
 
 
 def property_value_top(spark: SparkSession, folder: str) -> DataFrame:
     """The five most frequent values of every property key."""
-    return FB.property_value_top(raw_entries(spark, folder))
+    return FB.property_value_top(distinct_entries(spark, folder), distinct=False)
 
 
 def numeric_property_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, min, max, sum and mean of every numeric property key."""
-    return FB.numeric_property_stats(raw_entries(spark, folder))
+    return FB.numeric_property_stats(distinct_entries(spark, folder), distinct=False)
 
 
 def key_case_clashes(spark: SparkSession, folder: str) -> DataFrame:
     """Property keys that differ only in letter case."""
-    return FB.key_case_clashes(raw_entries(spark, folder))
+    return FB.key_case_clashes(distinct_entries(spark, folder), distinct=False)
 
 
 def flatten_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Firewall properties as typed columns beside the header fields."""
-    return FB.flatten_fields(distinct_entries(spark, folder, keys=FB.DEFAULT_FLATTEN_KEYS))
+    return FB.flatten_fields(raw_entries(spark, folder, keys=FB.DEFAULT_FLATTEN_KEYS)).distinct()
 
 
 def filter_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Denied traffic to well-known ports seen by the core firewall."""
-    return FB.filter_fields(distinct_entries(spark, folder, keys=FB.condition_keys(FB.DEFAULT_CONDITIONS)))
+    return FB.filter_fields(raw_entries(spark, folder, keys=FB.condition_keys(FB.DEFAULT_CONDITIONS))).distinct()
 
 
 def search_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,4 +55,4 @@ def time_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The newest 100 entries by stated time."""
-    return FB.latest_entries(distinct_entries(spark, folder, properties=False))
+    return FB.latest_entries(raw_entries(spark, folder, properties=False))

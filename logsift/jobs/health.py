@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.jobs.common import parsed_syslog, wire_records
-from logsift.operators.parse import parse_records
 from logsift.plans import health as H
 from logsift.schema import RECORD_ID
 from logsift.sources.tables import (
@@ -23,8 +23,8 @@ def _distinct_syslog(spark: SparkSession, folder: str, cols: list[str]) -> DataF
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines per arrival day and reason, with their share of the day."""
-    recs = _distinct_syslog(spark, folder, RECORD_ID + ["timestamp", "value"])
-    return H.reject_summary(parse_records(recs, properties=False))
+    outcomes = parsed_syslog(spark, folder, properties=False).select(*RECORD_ID, "record_ts", "reason")
+    return H.reject_summary(outcomes.distinct())
 
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,13 +44,13 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_utf8_records(spark: SparkSession, folder: str) -> DataFrame:
     """Syslog records whose bytes are not valid UTF-8."""
-    return H.invalid_utf8_records(_distinct_syslog(spark, folder, RECORD_ID + ["value"]))
+    return H.invalid_utf8_records(topic_records(wire_records(spark, folder))).distinct()
 
 
 def partition_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Records and bytes per topic partition and arrival hour."""
-    recs = distinct_records(wire_records(spark, folder).select(*RECORD_ID, "timestamp", "value"))
-    return H.partition_throughput(recs)
+    sized = wire_records(spark, folder).select(*RECORD_ID, "timestamp", F.octet_length("value").alias("bytes"))
+    return H.partition_throughput(distinct_records(sized))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

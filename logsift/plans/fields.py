@@ -4,9 +4,11 @@ What a store's search box and field browser offer, as DataFrame plans:
 property catalogues and value counts, typed flattening, exact filters,
 token search, grouped metrics, histograms and the newest entries.
 
-Aggregations over properties explode the map into (identity, key, value)
-rows and drop redelivered copies on those narrow rows (``distinct=True``);
-row-returning queries expect entries that are already one per record.
+Aggregations over properties explode the map into one row per key.  Given
+one entry per record and ``distinct=False`` they count on the map side; else
+they drop redelivered copies of every exploded row first.  Row-returning
+queries filter and narrow the entries; copies among the few rows left are the
+caller's to drop.
 """
 
 from __future__ import annotations
@@ -200,7 +202,7 @@ def search_text(
     wanted = sorted({t.lower() for t in terms})
     tokens = search_tokens(F.col(field))
     if mode == "all":
-        hit = F.forall(F.array(*[F.lit(t) for t in wanted]), lambda t: F.array_contains(tokens, t))
+        hit = F.size(F.array_intersect(tokens, F.array(*[F.lit(t) for t in wanted]).cast("array<string>"))) == len(wanted)
     elif mode == "any":
         hit = F.arrays_overlap(tokens, F.array(*[F.lit(t) for t in wanted]))
     else:
@@ -263,10 +265,17 @@ def time_histogram(
 
 
 def latest_entries(entries: DataFrame, n: int = 100, where: Column | None = None) -> DataFrame:
-    """The newest n entries by stated time, then message, then record identity."""
+    """The newest n entries by stated time, then message, then record identity.
+
+    Redelivered copies count once.  The time of the n-th newest entry is found
+    without the messages, so only those from that second on are compared whole.
+    """
     df = entries if where is None else entries.where(where)
     order = [F.col("timestamp").desc(), F.col("message").asc(), *[F.col(c).asc() for c in RECORD_ID]]
-    top = df.select(*RECORD_ID, "timestamp", "message").orderBy(*order).limit(n)
+    newest = df.select(*RECORD_ID, "timestamp").distinct().orderBy(F.col("timestamp").desc()).limit(n)
+    since = newest.agg(F.min("timestamp")).scalar()
+    late = df.where(F.col("timestamp") >= since).select(*RECORD_ID, "timestamp", "message").distinct()
+    top = late.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         *RECORD_ID,

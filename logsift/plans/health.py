@@ -119,8 +119,7 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
 def invalid_utf8_records(records: DataFrame) -> DataFrame:
     """Records whose value is not valid UTF-8, with the repaired text and bad byte count.
 
-    ``records`` holds distinct records.  The exact byte count runs in Python
-    only on the invalid records, which the JVM-side check selects first.
+    The bad bytes are counted only in the invalid records, which are selected first.
     """
     bad = records.where(F.col("value").isNotNull() & ~is_valid_utf8(F.col("value")))
     return bad.select(
@@ -131,12 +130,15 @@ def invalid_utf8_records(records: DataFrame) -> DataFrame:
 
 
 def partition_throughput(records: DataFrame) -> DataFrame:
-    """Records, bytes and offset range per topic partition and arrival hour."""
+    """Records, bytes and offset range per topic partition and arrival hour.
+
+    ``records`` holds one row per record with the size of its value in ``bytes``.
+    """
     return records.groupBy(
         "topic", "partition", F.date_trunc("hour", "timestamp").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("bytes"),
+        F.sum(F.coalesce("bytes", F.lit(0))).cast("long").alias("bytes"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
     )

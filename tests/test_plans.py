@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from logsift.jobs import common, traffic
+import re
+
+import pytest
+
+from logsift.jobs import common, fields, health, parsing, traffic
 from logsift.operators.parse import classify_lines
 from logsift.sources.tables import read_table
 
@@ -47,3 +51,17 @@ def test_spread_only_when_scan_has_fewer_tasks_than_cores(spark):
     assert spread(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread(narrow).rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize(
+    "job",
+    [fields.filter_fields, fields.flatten_fields, fields.latest_entries, fields.search_text, parsing.quarantine_rejects, health.reject_summary, health.partition_throughput],
+    ids=lambda job: job.__name__,
+)
+def test_copies_are_dropped_after_narrowing(spark, sf001, job):
+    """The raw value is no key of any step that drops copies."""
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    raw = set(re.findall(r"Relation \[.*?(value#\d+)", plan))
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert raw and keys
+    assert not [k for k in keys if raw & set(k.split(", "))]
