@@ -221,10 +221,10 @@ ROUND_TRIP = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256
 
 
 def round_trips(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Encodes every document, decodes its tokens, and returns digests of both.
+    """Encodes every document, decodes its ids, and returns digests of both.
 
     ``ids_sha256`` covers the ids in decimal joined by a space,
-    ``decoded_sha256`` the decoded text; ``n_text_bytes`` is the text's length.
+    ``decoded_sha256`` the text that the decoder reads from these ids; ``n_text_bytes`` is the text's length.
     Null text counts as empty; every input row gives one row.
     """
     with open(vocabulary, encoding="utf-8") as file:
@@ -238,7 +238,8 @@ def round_trips(docs: DataFrame, vocabulary: str) -> DataFrame:
             rows = []
             for key, text in zip(batch.column(0), batch.column(1), strict=True):
                 text = text.as_py() or ""
-                n, ids, decoded = merger.encode(text)
+                n, ids, _ = merger.encode(text)
+                decoded = "".join(map(Decoder(merger, plain=True).feed, map(int, ids.split())))
                 rows.append((key.as_py(), n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), len(text.encode())))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [()] * 5, kinds, strict=True)], names=names)
 
