@@ -2,9 +2,11 @@
 
 Each common word in a text (an anchor) starts a chain with the next content
 words; the chains' hashes form the text's set of spots.  Prose keeps most of
-its spots when passages are cut, added or reordered, while menus and other
-text without common words adds few.  Two sets are compared by their Jaccard
-likeness, and sizes alone rule out most pairs.
+its spots when passages are cut, added or reordered, while menus within it add
+few.  A text that has hardly any common words, such as a list or one in another
+language, starts a chain at every content word instead, so all of it counts.
+Two sets are compared by their Jaccard likeness, and sizes alone rule out most
+pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ COMMON_WORDS = (
     "el los las y del se por con no para su al lo como más"
 ).split()
 CHAIN = 2
+#: Up to this share of common words, every content word starts a chain; from twice the share on, none does.
+FEW = 0.08
 _SLOT = 1024
 
 
@@ -43,8 +47,10 @@ def spots(text: str, anchors: np.ndarray = _ANCHORS, length: int = CHAIN) -> np.
     """The sorted set of 32-bit spot hashes of a whole text.
 
     The start of the text counts as an anchor, so a text with one content word
-    has a spot.  A text without content words is described by its separate
-    words, one of only white space by the empty set.
+    has a spot.  With few common words, the chains of all content words are
+    added; between ``FEW`` and twice that share they fade out by hash, so one
+    common word more or less changes few spots.  A text without content words is
+    described by its separate words, one of only white space by the empty set.
     """
     words = word_hashes(text, LETTERS)
     common = np.isin(words, anchors) if len(words) else np.zeros(0, bool)
@@ -57,8 +63,12 @@ def spots(text: str, anchors: np.ndarray = _ANCHORS, length: int = CHAIN) -> np.
     follow = np.concatenate([words[content], np.zeros(length, np.uint64)])  # chains may run past the end
     kept = (first < len(content))
     first, lead = first[kept], lead[kept]
-    hashes = chain(lead, *[follow[first + k] for k in range(length)])
-    return np.unique((hashes >> np.uint64(32)).astype(np.uint32))
+    hashes = chain(lead, *[follow[first + k] for k in range(length)]) >> np.uint64(32)
+    added = min(1.0, max(0.0, 2 - len(at) / (FEW * len(words))) ** 2)
+    if added:
+        every = chain(np.zeros(len(content), np.uint64), *[follow[k : k + len(content)] for k in range(length)]) >> np.uint64(32)
+        hashes = np.concatenate([hashes, every[every < added * (1 << 32)]])
+    return np.unique(hashes.astype(np.uint32))
 
 
 def likeness(a: np.ndarray, b: np.ndarray, at_least: float = 0.0) -> float:
