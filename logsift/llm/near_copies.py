@@ -5,6 +5,8 @@ the set arrives again and again at random times, the sooner the heavier it is,
 each time in one of the signature's places; a place keeps its first arrival.
 Two signatures then agree in a place with the probability that their weighted
 sets are alike, and arrivals that come too late for all places are not drawn.
+A text that repeats itself has a second signature with equal weights, so pairs
+that differ only in how often they say something are candidates as well.
 
 Equal bands of signatures tie documents into families of candidates.  Within a
 family all pairs are compared exactly, in blocks of documents, so a family of
@@ -24,19 +26,18 @@ from logsift.llm.components import components
 from logsift.llm.stored import stored
 from logsift.llm.words import chain, mix, shingles, word_hashes
 
-#: With 48 bands of 9 places, a pair that is 0.8 alike shares a band in 99.9 of 100 cases.
+#: With 48 bands of 9 places, a pair whose sets are 0.8 alike shares a band in 99.9 of 100 cases.
 BANDS, PLACES = 48, 9
 #: Documents of a family compared at a time; also the columns of one matrix product.
 BLOCK, COLUMNS = 256, 8192
 
 
-def signature(text: str, size: int = BANDS * PLACES) -> np.ndarray:
-    """For each place the element that arrives there first; empty for a text without words."""
-    keys, counts = np.unique(shingles(word_hashes(text)), return_counts=True)
+def signature(keys: np.ndarray, weight: np.ndarray, size: int = BANDS * PLACES) -> np.ndarray:
+    """For each place the element that arrives there first; empty for an empty set."""
     best, owner = np.full(size, np.inf), np.zeros(size, np.uint64)
     if not len(keys):
         return owner[:0]
-    weight, clock = 1 + np.log(counts), np.zeros(len(keys))
+    clock = np.zeros(len(keys))
     drawn, width = 0, max(1, 2 * size // len(keys))
     while len(keys):
         turn = np.arange(drawn + 1, drawn + width + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -63,6 +64,18 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return chain(np.arange(BANDS, dtype=np.uint64), *bands.T).view(np.int64)
 
 
+def text_bands(text: str) -> np.ndarray:
+    """Band keys of a text's weighted runs and of the same runs with equal weights.
+
+    Both kinds are drawn alike, so a text without repeats needs only one.
+    """
+    keys, counts = np.unique(shingles(word_hashes(text)), return_counts=True)
+    equal = band_keys(signature(keys, np.ones(len(keys))))
+    if not (counts > 1).any():
+        return equal
+    return np.union1d(equal, band_keys(signature(keys, 1 + np.log(counts))))
+
+
 def _node(text: Column) -> Column:
     """Equal texts have equal numbers."""
     return F.xxhash64(F.md5(text), F.octet_length(text))
@@ -73,7 +86,7 @@ def _signed(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = [band_keys(signature(text.as_py())) for text in batch.column(2)]
+            bands = [text_bands(text.as_py()) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bands, pa.list_(pa.int64()))], names=["node", "doc_id", "bands"])
 
     signed = texts.select("node", "doc_id", "text").mapInArrow(run, "node bigint, doc_id bigint, bands array<bigint>")
