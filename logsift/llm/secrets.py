@@ -154,12 +154,13 @@ def secret_spans(text: Column, needed: float) -> tuple[Column, Column]:
 def with_secrets(docs: DataFrame, needed: float) -> DataFrame:
     """Adds ``_base`` and ``_spans``: the known forms' spans, and these with the random strings.
 
-    A random string inside or across a known form's span is part of that form.
+    A random string inside a known form's span is part of that form; one that
+    reaches beyond it is listed too.
     """
     text = F.coalesce("text", F.lit(""))
     base, random = secret_spans(text, needed)
     found = docs.withColumns({"_base": F.sort_array(base), "_random": random})
-    apart = F.filter("_random", lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    apart = F.filter("_random", lambda r: ~F.exists("_base", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"])))
     return found.withColumn("_spans", F.sort_array(F.concat("_base", apart))).drop("_random")
 
 
