@@ -6,7 +6,8 @@ its encoding (chi-squared), if they change between the alphabet's halves as
 often as chance has it (runs), and if neighbours are not related (serial
 correlation).  How unlikely text is to give such a string falls with its
 length; over all strings of the corpus, the share of text among those reported
-is held below a limit.
+is held below a limit.  Keys also stand at the end of paths and names, so the
+pieces of a string between its separators are tested too.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 OPAQUE = r"[A-Za-z0-9+/_-]{20,}"
+#: What separators leave of such a string, and the plain words before the first other piece, read either way.
+LEAST = 20
+PART = r"[A-Za-z0-9+]{20,}"
+PLAIN = r"^[/_-]*+(?:[A-Z]?[a-z]++[A-Z]?[/_-]++)*+"
 KINDS = ("assign", "access", "hex", "random")
 
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -125,16 +130,41 @@ def _opaque(text: Column) -> Column:
     return F.when(text.rlike(OPAQUE), F.regexp_extract_all(text, F.lit(OPAQUE), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
+def _pieces(string: Column) -> Column:
+    """Spans to test in a string: all of it, what plain words at its ends leave, and its long parts."""
+    size, plain = F.char_length(string), lambda s: F.char_length(F.regexp_extract(s, PLAIN, 0))
+    span = lambda start, end: F.struct(start.alias("start"), F.lit(3).alias("kind"), end.alias("end"))
+    whole = F.array(span(F.lit(0), size))
+    inner = F.array(span(plain(string), size - plain(F.reverse(string))))
+    several = F.concat(whole, F.filter(inner, lambda s: s["end"] - s["start"] >= LEAST), spans_of(string, PART, 3))
+    return F.when(string.rlike("[/_-]"), F.array_distinct(several)).otherwise(whole)
+
+
+def _cut_out(text: Column, span: Column) -> Column:
+    return F.substring(text, span["start"] + 1, span["end"] - span["start"])
+
+
+def _random_pieces(string: Column, needed: float) -> Column:
+    """Spans of the string's random pieces that lie in no other."""
+    found = F.filter(_pieces(string), lambda s: F.coalesce(evidence(_cut_out(string, s)) >= needed, F.lit(False)))
+    inside = lambda s, o: (s != o) & (o["start"] <= s["start"]) & (s["end"] <= o["end"])
+    return let(found, lambda f: F.filter(f, lambda s: ~F.exists(F.slice(f, 1, 2), lambda o: inside(s, o))))  # only the first two hold others
+
+
 def evidence_needed(docs: DataFrame, false_share: float = FALSE_SHARE) -> float:
     """The evidence from which on at most ``false_share`` of the reported strings are text.
 
-    Counts all strings of the corpus by evidence in steps of a quarter; the
-    number of steps is bounded by the evidence at which any corpus is safe.
+    Counts all strings of the corpus by the evidence of their best piece in steps
+    of a quarter, and every piece as a test; the number of steps is bounded by
+    the evidence at which any corpus is safe.
     """
     strings = docs.select(F.explode(_opaque(F.coalesce("text", F.lit("")))).alias("string"))
-    step = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.coalesce(evidence(F.col("string")), F.lit(0.0)))) * 4)
-    counts = {int(row.step): row.n for row in strings.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    total, above, needed = sum(counts.values()), 0, 100.0
+    tested = F.transform(_pieces(F.col("string")), lambda s: F.coalesce(evidence(_cut_out(F.col("string"), s)), F.lit(0.0)))
+    step = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(100.0), F.array_max("tested"))) * 4)
+    steps = strings.select(tested.alias("tested")).groupBy(step.alias("step"))
+    rows = steps.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("tested")).alias("tests")).collect()
+    counts = {int(row.step): row.n for row in rows}
+    total, above, needed = sum(row.tests for row in rows), 0, 100.0
     for at in sorted(counts, reverse=True):
         above += counts[at]
         if at and total * math.exp(-at / 4) <= false_share * above:
@@ -146,9 +176,9 @@ def secret_spans(text: Column, needed: float) -> tuple[Column, Column]:
     """Spans of the known forms in a whole text, and of its random strings."""
     base = F.concat(spans_of(text, ASSIGN, 0, (2, 8)), spans_of(text, ACCESS, 1), spans_of(text, HEX, 2))
     tokens = spans_of(text, OPAQUE, 3)
-    enough = lambda string: F.coalesce(evidence(string) >= needed, F.lit(False))
-    random = F.filter(tokens, lambda s: let(F.substring(text, s["start"] + 1, s["end"] - s["start"]), enough))
-    return base, random
+    moved = lambda s, by: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"))
+    within = lambda t: let(_cut_out(text, t), lambda string: _random_pieces(string, needed))
+    return base, F.flatten(F.transform(tokens, lambda t: F.transform(within(t), lambda s: moved(s, t["start"]))))
 
 
 def with_secrets(docs: DataFrame, needed: float) -> DataFrame:
