@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import archive, context_tree, language, lengths, merges, mixture, quality, secrets, spots
+from logsift.llm import archive, byte_pieces, context_tree, filter_audit, language, lengths, merges, mixture, quality, secrets, spots
 from logsift.llm.near_copies import near_copy_classes
 from logsift.sources.tables import spread
 
@@ -74,3 +74,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page written to a compressed archive and read back."""
     return archive.archived(spread(_table(spark, folder, "pages")))
+
+
+def byte_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents' byte-level token ids and of the bytes decoded from them."""
+    return byte_pieces.byte_round_trips(spread(_table(spark, folder, "documents")), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def filter_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each language, in every order."""
+    words = filter_audit.survival_words(spread(_table(spark, folder, "documents")), _table(spark, folder, "labels"))
+    return filter_audit.order_effects(filter_audit.subset_survivors(words))
