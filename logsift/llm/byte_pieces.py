@@ -15,7 +15,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +30,8 @@ _chunks = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").finda
 _border = re.compile(f"(?<=[^{SPACE}])[{SPACE}]").search
 #: Characters encoded at a time, so that memory follows the text's length but slowly.
 PART = 1 << 16
-#: Chunks whose ids a worker remembers, and the longest of them.
-REMEMBERED, LONGEST = 300_000, 64
+#: Characters of words whose ids a worker remembers before it starts anew.
+REMEMBERED = 3_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -82,7 +82,8 @@ def split_pattern() -> str:
     for kind in (r"\p{L}", r"\p{N}"):
         known = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
         later += [c for c in regex.findall(kind, characters) if not known.encode_ordinary(c)]
-    new = "[" + "".join(f"\\U{ord(c):08x}" for c in later) + "]"
+    runs = groupby(enumerate(sorted(map(ord, later))), lambda place: place[1] - place[0])
+    new = "[" + "".join(f"\\U{run[0][1]:08x}-\\U{run[-1][1]:08x}" for run in (list(run) for _, run in runs)) + "]"
     sets = {"letter": r"\p{L}", "digit": r"\p{N}", "other": r"[^\s\p{L}\p{N}]"}
     if later:
         sets = {"letter": rf"[\p{{L}}--{new}]", "digit": rf"[\p{{N}}--{new}]", "other": rf"[[^\s\p{{L}}\p{{N}}]||{new}]"}
@@ -101,15 +102,15 @@ class ByteCoder:
         self.split = regex.compile(split).findall
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.known: dict[str, list[int]] = {}
+        self.held = 0
 
-    def _chunk_ids(self, chunk: str) -> list[int]:
-        parts = [part.encode().decode("latin-1").translate(self.letters) for part in self.split(chunk)]
-        ids = list(chain.from_iterable(self.pieces.encode(parts, num_threads=1)))
-        if len(chunk) <= LONGEST:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[chunk] = ids
-        return ids
+    def _learn(self, chunks: set[str]) -> None:
+        """Encodes new chunks, all in one call, which costs far less than one call each."""
+        split = [[part.encode().decode("latin-1").translate(self.letters) for part in self.split(chunk)] for chunk in chunks]
+        found = iter(self.pieces.encode(list(chain.from_iterable(split)), num_threads=1))
+        for chunk, parts in zip(chunks, split, strict=True):
+            self.known[chunk] = list(chain.from_iterable(islice(found, len(parts))))
+            self.held += len(chunk)
 
     def encode(self, text: str) -> Iterator[list[int]]:
         """The text's ids, some at a time; together they are those of the whole text."""
@@ -117,8 +118,13 @@ class ByteCoder:
         while at < len(text):
             border = _border(text, at + PART)
             end = border.start() if border else len(text)
-            known = self.known.get
-            yield list(chain.from_iterable([known(chunk) or self._chunk_ids(chunk) for chunk in _chunks(text[at:end])]))
+            chunks = _chunks(text[at:end])
+            if self.held > REMEMBERED:
+                self.known.clear()
+                self.held = 0
+            if new := set(chunks).difference(self.known):
+                self._learn(new)
+            yield list(chain.from_iterable(map(self.known.__getitem__, chunks)))
             at = end
 
     def decode(self, ids: Iterable[int]) -> bytes:
