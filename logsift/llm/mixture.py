@@ -76,7 +76,7 @@ def copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     0 are taken as often as the whole part of their source's share.
     """
     once = sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
-    known = targets.select(F.col("source").alias("of"), "documents", F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)).alias("share"))
+    known = targets.select(F.col("source").alias("of"), "documents", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("share"))
     items = stored(
         once.join(known, once["source"].eqNullSafe(known["of"])).select(
             "doc_id", "source", F.col("size").cast("double").alias("size"), "documents", F.floor("share").cast("int").alias("whole"), (F.col("share") - F.floor("share")).alias("part")
