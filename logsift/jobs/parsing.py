@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logsift.functions import pairs as P
 from logsift.jobs.common import distinct_entries, distinct_rejects
+from logsift.session import new_work_dir
+from logsift.sinks.store import read_quarantine, write_quarantine
 
 
 def parse_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,8 +17,10 @@ def parse_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct syslog record that gives no entry, with the first reason."""
-    return distinct_rejects(spark, folder)
+    """The quarantine of a folder's syslog records: all that give no entry, with the first reason."""
+    path = new_work_dir(spark, "rejects")
+    write_quarantine(distinct_rejects(spark, folder), path, "b000000")
+    return read_quarantine(spark, path)
 
 
 def property_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,8 @@ backfill does, replaces its earlier files instead of adding rows.  A whole
 day is one ``index_date`` folder, so retention removes days as folders and
 readers never see half a day.
 
-Writes add no shuffle: each task writes its rows sorted by day, one file per
-day it holds.  :func:`compact_days` later folds small files together: it writes
+Before a write, rows of a day are brought together in parts of bounded size, so
+a batch adds few files however many tasks made it.  :func:`compact_days` later folds small files together: it writes
 a day's rows to a new folder and then publishes one small file that names the
 new folder and those it replaces.  :func:`read_store` follows these files, so
 read a store through it.
@@ -60,8 +60,11 @@ def _dynamic(writer):
 
 
 def write_batch(df: DataFrame, path: str, batch: str, partition_by=("index_date",)) -> None:
-    """Write one batch into a store, replacing only this batch's partitions."""
-    out = df.withColumn("batch", F.lit(batch)).sortWithinPartitions(*partition_by)
+    """Write one batch into a store, replacing only this batch's partitions.
+
+    The session's advisory partition size decides how much goes into one file.
+    """
+    out = df.hint("rebalance", *partition_by).withColumn("batch", F.lit(batch)).sortWithinPartitions(*partition_by)
     _dynamic(out.write).partitionBy(*partition_by, "batch").parquet(path)
 
 
@@ -71,6 +74,12 @@ def write_quarantine(rejects: DataFrame, path: str, batch: str) -> None:
     _dynamic(out.write).partitionBy("batch").parquet(path)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected topic records with their reason; empty if none were written."""
+    make_folder(spark, path)
+    return spark.read.schema("topic string, partition int, offset bigint, value string, reason string").parquet(path).drop("batch")
+
+
 def _live_folders(fs, day_path, jvm) -> tuple[list, int]:
     """A day's folders that hold its rows now, and how often the day was compacted."""
     folders, replaced, published, swaps = {}, set(), set(), 0
@@ -148,6 +157,14 @@ def mark_store(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(hpath, MARKER), True).close()
 
 
+def latest_batch(spark: SparkSession, path: str, but: str) -> str | None:
+    """The ``batch=`` folder below ``path`` that was written last, other than that of batch ``but``."""
+    fs, hpath, _ = _fs(spark, path)
+    found = [s for s in fs.listStatus(hpath) if s.getPath().getName().startswith("batch=")] if fs.exists(hpath) else []
+    found = [s for s in found if s.getPath().getName() != f"batch={but}"]
+    return max(found, key=lambda s: (s.getModificationTime(), s.getPath().getName())).getPath().toString() if found else None
+
+
 def _store_days(spark: SparkSession, path: str):
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, MARKER)):

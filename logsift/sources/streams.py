@@ -90,8 +90,7 @@ def land_records(records: DataFrame, folder: str, slices: int = 1, append: bool
     micros = F.unix_micros("timestamp")
     cuts = out.select(micros.alias("t")).approxQuantile("t", [i / slices for i in range(1, slices)], 0.001)
     bounds = [None, *cuts, None]
-    for i in range(slices):
-        lo, hi = bounds[i], bounds[i + 1]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         part = out
         if lo is not None:
             part = part.where(micros >= F.lit(int(lo)))

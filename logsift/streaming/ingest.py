@@ -4,8 +4,8 @@
                                               \\--> rejects ----------> quarantine
 
 No watermark drops rows: a late record is stored like any other, in the day
-it arrived.  Redelivered copies are dropped by record identity with
-checkpointed state.  Each micro-batch writes its own (day, batch)
+it arrived.  Redelivered copies are dropped by record identity; the checkpointed
+state holds ranges of offsets and so stays small.  Each micro-batch writes its own (day, batch)
 partitions with dynamic overwrite, naming the batch after the checkpoint and
 the batch id, so a replayed batch replaces its files and a restart on the
 same checkpoint continues without loss or duplicates.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import time
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ from pyspark.sql.utils import StreamingQueryException
 
 from logsift.operators.parse import entries_from_lines, entry_columns, parse_records, rejects_from_lines
 from logsift.schema import RECORD_ID
-from logsift.sinks.store import check_prefix, make_folder, mark_store, route, write_batch, write_quarantine
+from logsift.sinks.store import check_prefix, latest_batch, make_folder, mark_store, route, write_batch, write_quarantine
+from logsift.streaming.seen import first_deliveries
 
 
-POSITIONS = "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp, batch string"
+POSITIONS = "topic string, partition int, committed_offset bigint, committed_at timestamp, group_id string, batch string"
 
 
 @dataclass(frozen=True)
@@ -63,12 +65,11 @@ def prepare(records: DataFrame, topic: str | None = "syslog") -> DataFrame:
     """Records of the topic, copies dropped, parsed; ``ingest_ts`` is the arrival time.
 
     The arrival time is set here, in the streaming plan, so a replayed
-    batch routes every row to the same day again.  On a stream, every identity
-    seen stays in the state, so a copy is dropped however late it comes; in
-    batch, copies are identical rows.
+    batch routes every row to the same day again.  On a stream, a copy is dropped
+    however late it comes; in batch, copies are identical rows.
     """
     recs = records if topic is None else records.where(F.col("topic") == topic)
-    recs = recs.dropDuplicates(RECORD_ID) if recs.isStreaming else recs.distinct()
+    recs = first_deliveries(recs.select(*RECORD_ID, "timestamp", "value")) if recs.isStreaming else recs.distinct()
     return parse_records(recs).withColumn("ingest_ts", F.col("record_ts"))
 
 
@@ -94,18 +95,17 @@ def read_positions(spark: SparkSession, path: str) -> DataFrame:
 def commit_positions(batch: DataFrame, path: str, group: str, batch_name: str) -> None:
     """Record the group's next offset to read per topic partition after a written batch.
 
+    Every commit repeats the positions before it, so only the last one is read.
     A batch of older records doesn't lower a position that was committed before.
     """
-    earlier = read_positions(batch.sparkSession, path).where(F.col("group_id") == group)
     reached = batch.select("topic", "partition", (F.col("offset") + 1).alias("committed_offset"))
-    touched = reached.groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"))
-    nxt = touched.unionByName(earlier.select("topic", "partition", "committed_offset"))
-    out = nxt.groupBy(F.lit(group).alias("group_id"), "topic", "partition").agg(
-        F.max("committed_offset").alias("committed_offset"),
-        F.current_timestamp().alias("committed_at"),
-        F.lit(batch_name).alias("batch"),
-    )
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+    nxt = reached.groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"))
+    folder = f"{path}/group_id={quote(group, safe='')}"
+    if last := latest_batch(batch.sparkSession, folder, batch_name):
+        earlier = batch.sparkSession.read.schema("topic string, partition int, committed_offset bigint").parquet(last)
+        nxt = nxt.unionByName(earlier)
+    out = nxt.groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"), F.current_timestamp().alias("committed_at"))
+    out.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={batch_name}")
 
 
 def start_ingest(

@@ -76,29 +76,39 @@ def test_kafka_options():
     assert (w["kafka.acks"], w["kafka.linger.ms"], w["kafka.compression.type"]) == ("1", "100", "snappy")
 
 
-def test_stream_report_state_survives_restart(spark, odd, scratch):
-    from logsift.sources.streams import folder_stream, land_records
-    from logsift.streaming import reports as R
+def _line(second: dt.datetime, severity: int = 4) -> bytes:
+    """A made-up denied request."""
+    return f'10.0.0.1|<{128 + severity}>1 {second:%Y-%m-%dT%H:%M:%SZ} fw app - - - srcip="10.9.9.9" action="Denied"'.encode()
 
-    records = read_table(spark, odd, "wire_records")
-    bounds = records.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    middle = bounds.lo + (bounds.hi - bounds.lo) / 2
-    topic, out, ck = f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ck"
-    land_records(records.where(F.col("timestamp") < F.lit(middle)), topic)
-    for phase in range(2):
-        if phase == 1:
-            land_records(records.where(F.col("timestamp") >= F.lit(middle)), topic, append=True)
-        entries = R.stream_entries(folder_stream(spark, topic))
-        R.start_blocked_requests(entries, out, ck, {"availableNow": True}).awaitTermination()
-    first_day, last_end = _checked_range(spark, odd)
 
-    def checked(day):
-        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        return day >= first_day and end <= last_end.replace(tzinfo=None)
+def test_a_clock_a_year_ahead_makes_no_other_record_late(spark, scratch):
+    from logsift.schema import RECORD
+    from logsift.sources.streams import folder_stream
+    from logsift.streaming import reports as R
 
-    # Rows stated far in the past arrive after the watermark moved on and are
-    # dropped as late; only the checked range must agree.
-    restarted = {(r.day, r.severity): (r.denied, r.senders, r.sources) for r in spark.read.parquet(out).collect()}
-    once = {(r.day, r.severity): (r.denied, r.senders, r.sources) for r in streams.stream_blocked_requests(spark, odd).collect()}
-    assert {k: v for k, v in restarted.items() if checked(k[0])} == {k: v for k, v in once.items() if checked(k[0])}
-    assert any(checked(k[0]) for k in once)
+    first = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    reports = {"hours": R.hourly_histogram(), "bursts": R.burst_alerts(n=2), "days": R.blocked_requests()}
+    offset, counted = 0, {}
+    for day in (0, 1, 2, 3, 6):  # one batch each; every batch but the last also brings a line that is a day late
+        arrival = first + dt.timedelta(days=day, hours=12)
+        said = [arrival, arrival - dt.timedelta(minutes=1), arrival - dt.timedelta(days=day < 6)]
+        if day == 0:
+            said.append(arrival + dt.timedelta(days=366))
+        rows = [(None, _line(t), "syslog", 0, offset + k, arrival) for k, t in enumerate(said)]
+        offset += len(rows)
+        for t in said:
+            hour = t.replace(minute=0)
+            counted[hour] = counted.get(hour, 0) + 1
+        spark.createDataFrame([*rows, rows[0]], RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        for name, report in reports.items():
+            entries = R.stream_entries(folder_stream(spark, f"{scratch}/topic"))
+            R.start_report(entries, report, f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", trigger={"availableNow": True}).awaitTermination()
+    last = first + dt.timedelta(days=4, hours=12)
+    hours = R.read_report(spark, f"{scratch}/hours", reports["hours"]).select(F.unix_seconds("bucket_start").alias("t"), "severity", "n").collect()
+    assert sorted((r.t, r.n) for r in hours) == sorted((int(h.timestamp()), n) for h, n in counted.items() if h + dt.timedelta(hours=1) <= last)
+    days = R.read_report(spark, f"{scratch}/days", reports["days"]).collect()
+    per_day = {}
+    for hour, n in counted.items():
+        per_day[hour.date()] = per_day.get(hour.date(), 0) + n
+    assert sorted((r.day, r.denied, r.senders, r.sources) for r in days) == sorted((d, n, 1, 1) for d, n in per_day.items() if d < last.date())
+    assert R.read_report(spark, f"{scratch}/bursts", reports["bursts"]).agg(F.min("requests")).first()[0] >= 2
