@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import header
-from logsift.jobs.common import wire_records
-from logsift.operators.parse import entries_from_lines, entry_columns
+from logsift.jobs.common import parsed_syslog, wire_records
+from logsift.operators.parse import entries_from_lines, entry_columns, rejects_from_lines
+from logsift.operators.recover import recover
 from logsift.plans.roundtrip import render_lines
-from logsift.schema import RECORD_ID
+from logsift.schema import ENTRY_FIELDS, RECORD_ID
 from logsift.session import new_work_dir
 from logsift.sinks import documents as D
 from logsift.sinks import store as S
+from logsift.sinks.rebuild import read_rebuilt, rebuild, reprocess
 from logsift.sinks.records import publish_to_folder, read_folder_records
-from logsift.sources.tables import read_lines_table
+from logsift.sources.tables import read_lines_table, topic_records
 from logsift.streaming.ingest import IngestSettings, backfill, prepare
 
 STORE_COLUMNS = RECORD_ID + [
@@ -144,3 +146,20 @@ def publish_lines(spark: SparkSession, folder: str, topic: str = "syslog") -> Da
     target = new_work_dir(spark, "publish") + "/topic"
     publish_to_folder(lines, target, topic)
     return read_folder_records(spark, target)
+
+
+def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The store rebuilt from the relay archive and the topic, each line counted once."""
+    work = new_work_dir(spark, "rebuild")
+    rebuild(read_lines_table(spark, folder, "archive_lines"), topic_records(wire_records(spark, folder)), f"{work}/store", f"{work}/quarantine")
+    return read_rebuilt(spark, f"{work}/store")
+
+
+def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines that are valid syslog in another form, as added to the store."""
+    work = new_work_dir(spark, "reprocess")
+    rejects = rejects_from_lines(parsed_syslog(spark, folder, properties=False)).select(*RECORD_ID, "record_ts", "value", "reason").distinct()
+    S.write_quarantine(rejects, f"{work}/quarantine", "b000000")
+    kept = spark.read.schema(rejects.schema).parquet(f"{work}/quarantine")
+    reprocess(kept, build_store(spark, folder, "reprocess-store"), f"{work}/rest")
+    return recover(kept).select(*RECORD_ID, "format", *ENTRY_FIELDS)
