@@ -7,8 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.jobs.common import parsed_syslog, raw_entries
+from logsift.operators.parse import entries_from_lines, parse_records
 from logsift.plans import approx as A
 from logsift.plans import senders as S
+from logsift.plans import summaries
+from logsift.plans.shifts import volume_shifts
+from logsift.session import new_work_dir
+from logsift.sources.tables import read_lines_table, topic_records
 
 SILENCE_AS_OF = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 
@@ -56,3 +61,16 @@ def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """Destinations with at least 1% of a day's firewall requests."""
     return A.heavy_destinations(raw_entries(spark, folder, keys=A.DESTINATION_KEYS))
+
+
+def rolling_summaries(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Distinct sources and arrival lag per application over any run of days, from saved daily summaries."""
+    path = new_work_dir(spark, "summaries")
+    summaries.save_summaries(summaries.daily_summaries(raw_entries(spark, folder, keys=A.SOURCE_KEYS)), path)
+    return summaries.over_days(summaries.read_summaries(spark, path), days)
+
+
+def sender_volume_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When applications' senders began to send lastingly more or less."""
+    records = topic_records(read_lines_table(spark, folder, "app_records"), "apps")
+    return volume_shifts(entries_from_lines(parse_records(records, properties=False)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.jobs.common import raw_entries
+from logsift.plans import networks
 from logsift.plans import traffic as T
 
 
@@ -46,3 +47,8 @@ def sliding_request_rates(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_denied_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """Denied traffic per event hour and reporting app."""
     return T.hourly_denied_by_app(raw_entries(spark, folder, keys=T.APP_KEYS))
+
+
+def heavy_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks of any size that at least 1% of a day's denied requests come from."""
+    return networks.heavy_networks(raw_entries(spark, folder, keys=networks.NETWORK_KEYS))

@@ -2,8 +2,7 @@
 
 Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
 percentile sketch; both merge map-side, so no group is ever gathered in one
-task.  Heavy destinations are counted exactly per (day, address) and
-compared with the day's total, which stays within any error bound.
+task.  Heavy destinations come from a bounded list of frequent addresses.
 """
 
 from __future__ import annotations
@@ -19,6 +18,11 @@ from logsift.schema import RECORD_ID
 # error bound is five standard deviations away.
 DISTINCT_RSD = 0.01
 
+# Addresses that a day's list of frequent ones holds, and by which share of the
+# day's entries their counts may then be off.
+ADDRESSES_TRACKED = 12_000
+COUNT_ERROR = 0.00025
+
 # Percentile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -61,18 +65,16 @@ def approx_arrival_lag_quantiles(entries: DataFrame, distinct: bool = True) -> D
 def heavy_destinations(entries: DataFrame, share: float = 0.01, distinct: bool = True) -> DataFrame:
     """dstIp texts that receive at least ``share`` of a UTC event day's entries.
 
-    Counts per (day, address) combine map-side; the per-day totals are one
-    row per day and join back by day.
+    One pass keeps a bounded list of frequent addresses per day, which merges on the
+    map side.  Counts are off by at most 0.025% of the day's entries, so addresses
+    are taken from a share slightly below the wanted one: none that reaches it is missed.
     """
     r = entries.where(prop_str("dstIp").isNotNull()).select(
         *RECORD_ID, F.to_date("timestamp").alias("day"), prop_str("dstIp").alias("dstIp")
     )
     if distinct:
         r = r.distinct()
-    per = r.groupBy("day", "dstIp").agg(F.count(F.lit(1)).alias("requests"))
-    totals = per.groupBy("day").agg(F.sum("requests").alias("_total"))
-    return (
-        per.join(totals, "day")
-        .where(F.col("requests") >= F.col("_total") * share)
-        .select("day", "dstIp", "requests")
-    )
+    frequent = F.call_function("approx_top_k", F.col("dstIp"), F.lit(int(2 / share)), F.lit(ADDRESSES_TRACKED))
+    days = r.groupBy("day").agg(F.count(F.lit(1)).alias("total"), frequent.alias("top"))
+    found = days.select("day", "total", F.inline("top")).where(F.col("count") >= F.col("total") * (share - COUNT_ERROR))
+    return found.select("day", F.col("item").alias("dstIp"), F.col("count").alias("requests"))

@@ -14,11 +14,14 @@ caller's to drop.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.functions.pairs import bind
 from logsift.functions.props import prop, prop_num, prop_str
 from logsift.functions.text import search_tokens
 from logsift.operators.topk import top_k_per_group
@@ -50,32 +53,37 @@ def field_catalog(entries: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def plain_number(num: Column) -> Column:
-    """A double as decimal text in full: no exponent, no trailing '.0' on whole numbers.
+    """A double as decimal text in full: no exponent, no trailing '.0' on whole numbers."""
+    text = num.cast("string")
+    return (
+        F.when((F.abs(num) < 2**53) & (num % 1 == 0), num.cast("bigint").cast("string"))
+        .when(~text.contains("E"), text)
+        .otherwise(bind(text, _without_exponent))
+    )
 
-    Takes the shortest digits that name the double and moves their point.
-    """
-    text = F.abs(num).cast("string")
-    digits = F.regexp_extract(text, r"^(\d+)", 1)
+
+def _without_exponent(text: Column) -> Column:
+    """The shortest digits that name a double, with their point moved to its place."""
+    digits = F.regexp_extract(text, r"^-?(\d+)", 1)
     fraction = F.regexp_extract(text, r"\.(\d+)", 1)
-    moved = F.coalesce(F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int"), F.lit(0))
+    moved = F.regexp_extract(text, r"E(-?\d+)", 1).cast("int")
     whole = F.length(digits) + moved  # digits before the point
     shifted = F.concat(F.repeat(F.lit("0"), F.greatest(-whole, F.lit(0))), digits, fraction, F.repeat(F.lit("0"), F.greatest(whole, F.lit(0))))
     at = F.greatest(whole, F.lit(0))
     number = F.concat(F.ltrim(F.substring(shifted, F.lit(1), at), F.lit("0")), F.lit("."), F.rtrim(F.substring(shifted, at + 1, F.length(shifted)), F.lit("0")))
     number = F.regexp_replace(F.regexp_replace(number, r"\.$", ""), r"^(\.|$)", "0$1")
-    sign = F.when((num < 0) & (number != "0"), "-").otherwise("")
-    return F.when(text.rlike(r"^\d"), F.concat(sign, number)).otherwise(num.cast("string"))
+    return F.concat(F.when(text.startswith("-"), "-").otherwise(""), number)
 
 
 def property_value_top(entries: DataFrame, k: int = 5, distinct: bool = True) -> DataFrame:
     """Per property key, its k most frequent (kind, value) pairs."""
-    p = exploded_properties(entries, distinct)
-    kinded = p.select(
+    values = exploded_properties(entries, distinct).groupBy("key", "str", "num").agg(F.count(F.lit(1)).alias("entries"))
+    counted = values.select(  # numbers are written out once per value, not once per entry
         "key",
         F.when(F.col("num").isNotNull(), F.lit("num")).otherwise(F.lit("str")).alias("kind"),
         F.coalesce(F.col("str"), plain_number(F.col("num"))).alias("value"),
+        "entries",
     )
-    counted = kinded.groupBy("key", "kind", "value").agg(F.count(F.lit(1)).alias("entries"))
     ranked = top_k_per_group(
         counted,
         ["key"],
@@ -198,16 +206,21 @@ def filter_fields(entries: DataFrame, conditions=DEFAULT_CONDITIONS) -> DataFram
 def search_text(
     entries: DataFrame, terms=("denied", "10.50.0.62"), mode: str = "all", field: str = "message"
 ) -> DataFrame:
-    """Entries whose field holds all (or any) of the terms as search tokens."""
+    """Entries whose field holds all (or any) of the terms as search tokens.
+
+    Only texts that contain the terms at all are split into tokens.
+    """
     wanted = sorted({t.lower() for t in terms})
     tokens = search_tokens(F.col(field))
+    held = [F.contains(F.lower(field), F.lit(term)) for term in wanted]
     if mode == "all":
         hit = F.size(F.array_intersect(tokens, F.array(*[F.lit(t) for t in wanted]).cast("array<string>"))) == len(wanted)
     elif mode == "any":
         hit = F.arrays_overlap(tokens, F.array(*[F.lit(t) for t in wanted]))
     else:
         raise ValueError("mode is 'all' or 'any'")
-    return entries.where(F.coalesce(hit, F.lit(False))).select(*RECORD_ID, field)
+    near = reduce(and_ if mode == "all" else or_, held, F.lit(mode == "all"))
+    return entries.where(F.when(near, hit).otherwise(False)).select(*RECORD_ID, field)
 
 
 def field_value(name: str, kind: str = "str") -> Column:

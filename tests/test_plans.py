@@ -55,7 +55,7 @@ def test_spread_only_when_scan_has_fewer_tasks_than_cores(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [fields.filter_fields, fields.flatten_fields, fields.latest_entries, fields.search_text, parsing.quarantine_rejects, health.reject_summary, health.partition_throughput],
+    [fields.filter_fields, fields.flatten_fields, fields.latest_entries, fields.search_text, common.distinct_rejects, health.reject_summary, health.partition_throughput],
     ids=lambda job: job.__name__,
 )
 def test_copies_are_dropped_after_narrowing(spark, sf001, job):
