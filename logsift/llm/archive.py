@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsift.llm.samples import small_sample
 from logsift.llm.stored import stored
 from logsift.session import new_work_dir
 
@@ -129,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0, date:
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
     samples, room = [], SAMPLE_BYTES
-    for row in rows.sample(0.2, seed=1).limit(SAMPLE_PAGES).toLocalIterator():
+    for row in small_sample(rows, SAMPLE_PAGES).toLocalIterator():
         data = record(row.page_id, row.url, row.html.encode(), _base32(row.digest), None, date)
         if len(data) <= room:
             samples.append(data)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.llm.stored import stored
+
 #: How the rank file's vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters encoded at a time, so that memory doesn't follow a document's length.
@@ -73,11 +75,8 @@ def length_histogram(lengths: DataFrame, width: int = 1024) -> DataFrame:
     Sums run within ranges of ``width`` lengths and then over the ranges'
     totals, so no task sorts all lengths.
     """
-    counted = (
-        lengths.groupBy("length")
-        .agg(F.count(F.lit(1)).alias("documents"))
-        .select("length", "documents", (F.col("length") * F.col("documents")).alias("tokens"), F.floor(F.col("length") / width).alias("span"))
-    )
+    counts = stored(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")), "lengths")  # read twice below
+    counted = counts.select("length", "documents", (F.col("length") * F.col("documents")).alias("tokens"), F.floor(F.col("length") / width).alias("span"))
     longer = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     spans = counted.groupBy("span").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t")).select(

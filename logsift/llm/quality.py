@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.binding import let
+from logsift.llm.samples import small_sample
 from logsift.llm.stored import stored
 
 SAMPLE_ROWS = 2000
@@ -112,7 +113,7 @@ def _from_text(text: Column) -> dict[str, Column]:
 
 def cheapest_first(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS, text: str = "text") -> list[Rule]:
     """The rules by rejections per second, measured on at most ``sample_rows`` rows."""
-    sample = stored(docs.select(F.col(text).alias("text")).sample(0.2, seed=1).limit(sample_rows), "rule-sample")
+    sample = stored(small_sample(docs.select(F.col(text).alias("text")), sample_rows), "rule-sample")
     counts = _from_text(F.col("text"))
 
     def timed(condition: Column) -> tuple[float, int]:
