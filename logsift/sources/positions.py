@@ -12,7 +12,7 @@ def since(records: DataFrame, start: dt.datetime) -> DataFrame:
     """Records whose record (arrival) timestamp is at or after ``start``.
 
     The event time inside the line plays no part.  On Parquet the filter
-    reaches the scan; on a topic use :func:`logsift.sources.kafka.start_options`.
+    reaches the scan; on a topic use :func:`logsift.sources.streams.kafka_read_options`.
     """
     return records.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
 
