@@ -1,12 +1,16 @@
 """Byte-pair encoding as a stream, with a lookahead derived from the merge list.
 
-Merging a word from its start can only be changed by later characters through
-a chain of merges, each later in the list than the one before and each next to
-it on the left.  The longest such chain in a merge list is therefore a
-lookahead that suffices: a token that ends that far before the end of what has
-been read never changes.  The encoder keeps a window of that size and emits
-tokens as soon as they are stable, so a word of any length takes constant
-memory.  The decoder turns tokens back into text one at a time.
+Tokens before a border between two tokens are those of the text before it.  The
+token that crosses the end of what has been read is no longer than the longest
+one, so the word has a border that near to the end.  Tokens that all texts up to
+such a border share are stable: they stay as they are however the word goes on,
+and are given out.  Two longest tokens are mostly enough to see that.
+
+There is a bound, too.  Later characters can only change a token through a chain
+of merges, each later in the list than the one before and each next to it on the
+left.  The longest such chain is a lookahead that suffices for every word, so a
+word of any length takes constant memory.  The decoder turns tokens back into
+text one at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +61,9 @@ class Merger:
         for rank, pair in enumerate(model["merges"]):
             self.ranks[tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair)] = rank
         self.lookahead = sufficient_lookahead(list(self.ranks))
-        self.window = 4 * (self.lookahead + max(map(len, self.ids)))
+        self.longest = max(len(token.removesuffix(WORD_END)) for token in self.ids)
         self.shown = byte_characters()
+        self.bytes = {c: b for b, c in self.shown.items()}
         self.to_shown = str.maketrans({chr(b): c for b, c in self.shown.items()})
         self.split = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+").findall
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else lambda text: [text]
@@ -77,22 +83,36 @@ class Merger:
                 order[k] = rank((symbols[k], symbols[k + 1]), none)
         return symbols
 
-    def stream(self, characters: Iterable[str]) -> Iterator[str]:
-        """Tokens of one word's characters, each given out once later characters can't change it."""
-        held: list[str] = []
-        for character in characters:
-            if len(held) >= self.window:  # at least one more follows, so none of these ends the word
-                room, done = len(held) - self.lookahead, 0
-                for token in self.merged(held.copy()):
-                    if done + len(token) > room:
-                        break
-                    yield token
-                    done += len(token)
-                held = held[done:]
-            held.append(character)
+    def settled(self, text: str) -> list[str]:
+        """The first tokens of every longer word that begins with ``text``, as far as it decides them."""
+        nearest = len(text) - self.longest + 1
+        shared, known = set(range(nearest + 1)), set()
+        for end in range(len(text), nearest - 1, -1):
+            if end not in known:  # else a border of a longer text, whose tokens before it are the same
+                tokens = self.merged([*text[:end]])
+                known.update(borders := set(accumulate(map(len, tokens))))
+                shared &= borders
+        found, room = [], max(shared, default=0)
+        for token in tokens:
+            if room <= 0:
+                break
+            found.append(token)
+            room -= len(token)
+        return found
+
+    def stream(self, pieces: Iterable[str]) -> Iterator[str]:
+        """Tokens of one word that arrives in pieces, each given out once later characters can't change it."""
+        held = ""
+        for piece in pieces:
+            held += piece
+            at, size = 0, 2 * self.longest
+            while len(held) - at > size:  # at least one character follows, so none of these ends the word
+                done = self.settled(held[at : at + size])
+                yield from done
+                at, size = at + sum(map(len, done)), 2 * self.longest if done else size + self.longest
+            held = held[at:]
         if held:
-            held[-1] += WORD_END
-            yield from self.merged(held)
+            yield from self.merged([*held[:-1], held[-1] + WORD_END])
 
     def tokens_of(self, word: str) -> tuple[str, str]:
         """Ids and tokens of a text without white space, each joined by one space."""
@@ -107,10 +127,7 @@ class Merger:
         tokens = []
         for part in parts:
             symbols = part if plain else part.encode().decode("latin-1").translate(self.to_shown)
-            if len(symbols) <= self.window:
-                tokens += self.merged([*symbols[:-1], symbols[-1] + WORD_END])
-            else:
-                tokens += self.stream(symbols)
+            tokens += self.stream((symbols,))
         return " ".join([str(self.ids[t]) for t in tokens]), " ".join(tokens)
 
     def encode(self, text: str) -> tuple[int, str, str]:
@@ -176,7 +193,7 @@ class Decoder:
 
     def __init__(self, merger: Merger, plain: bool = False):
         self.tokens, self.special, self.plain, self.begun = merger.tokens, merger.special, plain, False
-        self.bytes = {c: b for b, c in merger.shown.items()}
+        self.bytes = merger.bytes
         self.pending = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, token_id: int) -> str:
