@@ -8,7 +8,6 @@ only has to know what tells its two classes apart.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -30,7 +29,6 @@ FAMILIES = {
 SAMPLE = 500
 FEATURES = 4096
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]").search
 _bytes = np.arange(256)
 _AS_LETTER = np.where(((_bytes >= 97) & (_bytes <= 122)) | (_bytes >= 128), _bytes, 32).astype(np.int64)
 
@@ -105,30 +103,31 @@ class Model:
                     language[rows] = [self.languages[name].classes[b] for b in best]
                     score[rows] = sure[rows] * certain
             for text, one, value in zip(some, language, score, strict=True):
-                yield (one, float(value)) if text and _LETTER(text) else (UNKNOWN, 0.0)
+                yield (one, float(value)) if text and any(map(str.isalpha, text)) else (UNKNOWN, 0.0)
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE) -> Model | None:
     """A model from about ``sample`` texts of each language in ``text``, ``lang``; None without any.
 
-    The texts are chosen by a hash, so the same rows give the same model.  Only
-    their features reach the driver, whose size doesn't depend on the corpus.
+    The texts are chosen by a hash, so the same rows give the same model; copies
+    count once.  Only their features reach the driver, whose size doesn't depend
+    on the corpus.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    many = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", F.xxhash64("text").alias("hash"))
+    many = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("n")).collect()}
     if not many:
         return None
     share = F.lit(0.0)
     for lang, n in many.items():
         share = F.when(F.col("lang") == lang, min(1.0, sample / n)).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    chosen = labelled.where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30)).groupBy("lang", "hash").agg(F.any_value("text").alias("text"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(text.as_py()).tobytes() for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.binary())], names=["lang", "features"])
+            found = [features(text.as_py()).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["lang", "features"])
 
-    rows = chosen.mapInArrow(described, "lang string, features binary").toArrow().sort_by([("lang", "ascending"), ("features", "ascending")])
+    rows = chosen.select("lang", "text").mapInArrow(described, "lang string, features binary").toArrow().sort_by([("lang", "ascending"), ("features", "ascending")])
     if not len(rows):
         return None
     x = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
