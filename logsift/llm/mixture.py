@@ -131,6 +131,8 @@ def mix_plan(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tu
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it; options as for ``mix_plan``."""
-    plan = mix_plan(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_of")).agg(F.first("copies").alias("_copies")).where("_copies > 0")
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_of")))
-    return joined.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    plan = mix_plan(docs, **options).groupBy("doc_id", "source").agg(F.first("copies").alias("copies")).where("copies > 0")
+    # The input's columns stay inside ``row``, where no name of ours can clash with them.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    return rows.join(plan, same).withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -194,8 +194,9 @@ def near_copy_classes(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
 def drop_near_copies(docs: DataFrame, at_least: float = 0.8) -> DataFrame:
     """The rows of ``docs`` without near-copies: of each class, one with the smallest id stays."""
     _, classes = _classes(docs, at_least)
-    heads = classes.where("node = head").select(F.col("class_id").alias("_class_id"), F.col("head").alias("_head"))
-    marked = docs.withColumn("_node", _node(F.coalesce("text", F.lit(""))))
-    kept = marked.join(heads, (F.col("_node") == F.col("_head")) & F.col("doc_id").eqNullSafe(F.col("_class_id")))
-    turn = F.row_number().over(Window.partitionBy("_node").orderBy("_node"))
-    return kept.withColumn("_turn", turn).where("_turn = 1").select(*docs.columns)
+    heads = classes.where("node = head").select("class_id", "head")
+    # The input's columns stay inside ``row``, where no name of ours can clash with them.
+    marked = docs.select(F.struct("*").alias("row"), _node(F.coalesce("text", F.lit(""))).alias("node"))
+    kept = marked.join(heads, (F.col("node") == F.col("head")) & F.col("row.doc_id").eqNullSafe(F.col("class_id")))
+    turn = F.row_number().over(Window.partitionBy("node").orderBy("node"))
+    return kept.withColumn("turn", turn).where("turn = 1").select("row.*")

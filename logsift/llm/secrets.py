@@ -217,7 +217,7 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask`` and, if there is one, ``n_chars`` set anew."""
-    found = with_secrets(docs, evidence_needed(docs))
+    found = with_secrets(docs.select("text", F.struct("*").alias("_row")), evidence_needed(docs))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -229,7 +229,8 @@ def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         )
 
     clean = F.aggregate("_spans", start, cut, lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text"))))
-    result = found.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text"))).drop("_base", "_spans")
+    result = found.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text")))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(*docs.columns)
+        changed["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return result.select(*[changed.get(name, F.col("_row").getField(name)).alias(name) for name in docs.columns])
