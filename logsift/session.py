@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/logsift/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_work_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder like that of :func:`new_work_dir`, removed again at the end."""
+    made = new_work_dir(spark, name)
+    try:
+        yield made
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
