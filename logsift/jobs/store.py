@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import header
+from logsift.functions.props import prop_str
 from logsift.jobs.common import parsed_syslog, wire_records
 from logsift.operators.parse import entries_from_lines, entry_columns, rejects_from_lines
 from logsift.operators.recover import recover
@@ -20,8 +21,10 @@ from logsift.schema import ENTRY_FIELDS, RECORD_ID
 from logsift.session import new_work_dir
 from logsift.sinks import documents as D
 from logsift.sinks import store as S
+from logsift.sinks.erasure import erase_people
 from logsift.sinks.rebuild import read_rebuilt, rebuild, reprocess
 from logsift.sinks.records import publish_to_folder, read_folder_records
+from logsift.sinks.text_index import index_days, read_index, token_counts
 from logsift.sources.tables import read_lines_table, topic_records
 from logsift.streaming.ingest import IngestSettings, backfill, prepare
 
@@ -33,6 +36,9 @@ BACKFILL_RUN_TS = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
 SCAN_START = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
 SCAN_END = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
 EXPIRE_AS_OF = dt.date(2026, 3, 14)
+#: Who stands in for people who ask to be erased, and when they ask.
+ERASED_USERS = r"^\p{L}[\p{L}\p{Nd}_]*7\z"
+ERASED_AT = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
 UPSERT_SPLIT = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
 
 
@@ -163,3 +169,21 @@ def reprocess_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     kept = spark.read.schema(rejects.schema).parquet(f"{work}/quarantine")
     reprocess(kept, build_store(spark, folder, "reprocess-store"), f"{work}/rest")
     return recover(kept).select(*RECORD_ID, "format", *ENTRY_FIELDS)
+
+
+def text_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How many entries of each day hold each token, from a saved full-text index of the store."""
+    index = new_work_dir(spark, "text-index")
+    index_days(S.read_store(spark, build_store(spark, folder, "indexed")), index)
+    return token_counts(read_index(spark, index))
+
+
+def erase_subjects(spark: SparkSession, folder: str, users: str = ERASED_USERS, asked: dt.datetime = ERASED_AT) -> DataFrame:
+    """Records changed by erasing the users whose names match a pattern from store and quarantine."""
+    store = build_store(spark, folder, "erase")
+    work = new_work_dir(spark, "erase-rejects")
+    rejects = rejects_from_lines(parsed_syslog(spark, folder, properties=False)).select(*RECORD_ID, "record_ts", "value", "reason").distinct()
+    S.write_quarantine(rejects, f"{work}/quarantine", "b000000")
+    names = S.read_store(spark, store).select(prop_str("user").alias("name")).where(F.col("name").rlike(users)).distinct()
+    requests = names.withColumn("requested_at", F.lit(asked).cast("timestamp"))
+    return erase_people(requests, store, f"{work}/quarantine", f"{work}/report")
