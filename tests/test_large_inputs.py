@@ -34,3 +34,14 @@ def executed(df) -> str:
 def test_rebuild_sends_no_topic_texts_to_every_task(spark):
     archive = spark.range(3).select(F.lit("/a/2026-03-01/x.log").alias("file_path"), F.col("id").alias("line_no"), F.concat(F.lit("line "), F.col("id").cast("string")).alias("value"))
     assert "Broadcast" not in executed(lines_once(archive, records(spark, 3)))
+
+
+@pytest.mark.parametrize("limit,least,most", [(1 << 28, 2, 4), (1, 12, 12)])
+def test_ingest_batches_follow_bytes_not_files(spark, scratch, monkeypatch, limit, least, most):
+    monkeypatch.setattr(streams, "BATCH_BYTES", limit)
+    streams.land_records(records(spark, 120, files=12), f"{scratch}/topic")
+    settings = IngestSettings(store=f"{scratch}/store", quarantine=f"{scratch}/quarantine", checkpoint=f"{scratch}/checkpoint")
+    run_ingest(spark, f"{scratch}/topic", settings, batches=3)
+    commits = [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()]
+    assert least <= len(commits) <= most
+    assert spark.read.parquet(settings.store).count() == 120
