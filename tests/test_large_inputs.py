@@ -45,3 +45,15 @@ def test_ingest_batches_follow_bytes_not_files(spark, scratch, monkeypatch, limi
     commits = [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()]
     assert least <= len(commits) <= most
     assert spark.read.parquet(settings.store).count() == 120
+
+
+def test_header_is_split_once_per_line(spark):
+    assert executed(parse_records(records(spark, 1))).count("split(") == 1
+
+
+def test_numbers_and_texts_of_bare_values(spark):
+    line = 'a=1. b=.5 c=1.2.3 d=. e=10:20 f=007 g="12" h=" x "'
+    pairs = spark.range(1).select(F.explode(typed_pairs(F.lit(line))).alias("p")).select("p.*").collect()
+    assert [tuple(p) for p in pairs] == [
+        ("a", None, 1.0), ("b", None, 0.5), ("c", "1.2.3", None), ("d", ".", None), ("e", "10:20", None), ("f", None, 7.0), ("g", "12", None), ("h", " x ", None),
+    ]
