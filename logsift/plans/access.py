@@ -7,6 +7,7 @@ only one row per address and day is carried from day to day.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ def device_attribution(entries: DataFrame) -> DataFrame:
         .drop("counts")
         .distinct()
         .withColumn("day", F.to_date("timestamp"))
+        .persist(StorageLevel.DISK_ONLY)  # read twice, but parsed once
     )
     # Leases come before requests of the same second.
     order = Window.partitionBy("address", "day").orderBy("timestamp", F.col("lease").isNull(), "lease")
@@ -67,6 +69,7 @@ def guessed_logins(entries: DataFrame, n: int = 3) -> DataFrame:
         .select(*RECORD_ID, prop_str("srcip").alias("srcip"), prop_str("user").alias("user"), "timestamp", (prop_str("result") == "success").alias("success"))
         .distinct()
         .withColumn("day", F.to_date("timestamp"))
+        .persist(StorageLevel.DISK_ONLY)  # read twice, but parsed once
     )
     # A run is numbered by the successes before it: those of earlier days and those of its own.
     earlier = Window.partitionBy("srcip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

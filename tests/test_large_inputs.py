@@ -57,3 +57,16 @@ def test_numbers_and_texts_of_bare_values(spark):
     assert [tuple(p) for p in pairs] == [
         ("a", None, 1.0), ("b", None, 0.5), ("c", "1.2.3", None), ("d", ".", None), ("e", "10:20", None), ("f", None, 7.0), ("g", "12", None), ("h", " x ", None),
     ]
+
+
+@pytest.mark.parametrize("report", [device_attribution])
+def test_entries_are_read_once(spark, report):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value: bytes) -> bytes:
+        read.add(1)
+        return bytes(value)
+
+    entries = parse_records(records(spark, 10).withColumn("value", F.udf(counted, "binary")("value")))
+    report(entries).collect()
+    assert read.value == 10
