@@ -12,6 +12,7 @@ keeps the lineage short and lets a lost executor recompute one round only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def contact_graph(entries: DataFrame, distinct: bool = True) -> tuple[DataFrame,
     pairs = d.select(*RECORD_ID, prop_str("srcip").alias("u"), prop_str("dstIp").alias("v"))
     if distinct:
         pairs = pairs.distinct()
-    edges = pairs.select("u", "v").distinct()
+    edges = pairs.select("u", "v").distinct().persist(StorageLevel.DISK_ONLY)  # read several times, but parsed once
     nodes = edges.select(F.col("u").alias("address")).unionByName(
         edges.select(F.col("v").alias("address"))
     ).distinct()

@@ -59,7 +59,7 @@ def test_numbers_and_texts_of_bare_values(spark):
     ]
 
 
-@pytest.mark.parametrize("report", [device_attribution])
+@pytest.mark.parametrize("report", [device_attribution, lambda entries: contact_graph(entries)[1]])
 def test_entries_are_read_once(spark, report):
     read = spark.sparkContext.accumulator(0)
 
