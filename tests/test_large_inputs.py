@@ -47,6 +47,20 @@ def test_ingest_batches_follow_bytes_not_files(spark, scratch, monkeypatch, limi
     assert spark.read.parquet(settings.store).count() == 120
 
 
+def test_ingest_state_has_no_more_parts_than_cores_need(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    most = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 9))
+    try:
+        streams.land_records(records(spark, 20), f"{scratch}/topic")
+        settings = IngestSettings(store=f"{scratch}/store", quarantine=f"{scratch}/quarantine", checkpoint=f"{scratch}/checkpoint")
+        run_ingest(spark, f"{scratch}/topic", settings)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 9)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]) == most
+
+
 def test_header_is_split_once_per_line(spark):
     assert executed(parse_records(records(spark, 1))).count("split(") == 1
 
