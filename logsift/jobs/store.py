@@ -58,7 +58,7 @@ def build_store(spark: SparkSession, folder: str, name: str, batches: int = 1) -
     S.mark_store(spark, path)
     rows = ingested_rows(spark, folder)
     if batches == 1:
-        S.write_batch(rows, path, "b000000")
+        S.write_batch(rows, path, "b000000", gather=False)
     else:
         rows = rows.persist()
         slot = F.pmod(F.xxhash64(*RECORD_ID), F.lit(batches))

@@ -47,8 +47,7 @@ def index_days(store: DataFrame, path: str, days: list[dt.date] | None = None) -
     postings = tokens.groupBy("index_date", "token", "topic", "partition", F.floor(F.col("offset") / BLOCK).alias("block")).agg(
         F.sort_array(F.collect_set("offset")).alias("offsets"), F.count(F.lit(1)).alias("occurrences")
     )
-    ordered = postings.repartitionByRange("index_date", "token", "topic", "partition", "block").sortWithinPartitions("index_date", "token")
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("index_date").parquet(path)
+    postings.sortWithinPartitions("index_date", "token").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("index_date").parquet(path)
 
 
 def token_counts(index: DataFrame) -> DataFrame:

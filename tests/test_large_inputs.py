@@ -14,7 +14,7 @@ from logsift.plans.access import device_attribution
 from logsift.plans.graph import contact_graph
 from logsift.sinks.rebuild import lines_once
 from logsift.sources import streams
-from logsift.streaming.ingest import IngestSettings
+from logsift.streaming.ingest import IngestSettings, prepare
 
 # Made up for these tests.
 LINE = '10.0.0.1|<134>1 2026-03-01T00:00:00Z fw-1 fwlogd - - - srcip=10.1.1.1 dstIp=10.2.2.2 action="Denied"'
@@ -61,6 +61,12 @@ def test_ingest_state_has_no_more_parts_than_cores_need(spark, scratch):
     assert len([name for name in os.listdir(f"{scratch}/checkpoint/state/0") if name.isdigit()]) == most
 
 
+def test_one_shuffle_drops_copies_and_brings_days_together(spark, scratch):
+    streams.land_records(records(spark, 3), f"{scratch}/topic")
+    plan = executed(prepare(streams.record_batch(spark, f"{scratch}/topic")))
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(timestamp") == 1
+
+
 def test_header_is_split_once_per_line(spark):
     assert executed(parse_records(records(spark, 1))).count("split(") == 1
 
