@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logsift.functions.props import DENIED_TEXT
 from logsift.operators.parse import entries_from_lines, entry_columns, parse_records, rejects_from_lines
 from logsift.schema import RECORD_ID
 from logsift.sources.tables import distinct_records, read_lines_table, topic_records
@@ -34,6 +36,13 @@ def raw_entries(
     return entries_from_lines(parsed_syslog(spark, folder, properties, payload, keys))
 
 
+def denied_entries(spark: SparkSession, folder: str, keys) -> DataFrame:
+    """Like :func:`raw_entries`, for reports on denied traffic: lines that can't be denied traffic aren't parsed."""
+    records = topic_records(wire_records(spark, folder))
+    held = records.where(F.col("value").cast("string").contains(DENIED_TEXT))
+    return entries_from_lines(parse_records(held, keys=keys))
+
+
 def distinct_entries(
     spark: SparkSession, folder: str, properties: bool = True, payload: bool = False, keys=None
 ) -> DataFrame:

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.jobs.common import raw_entries
+from logsift.jobs.common import denied_entries, raw_entries
 from logsift.plans import networks
 from logsift.plans import traffic as T
 
 
 def blocked_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Denied traffic per event day and severity with distinct senders and sources."""
-    return T.blocked_requests(raw_entries(spark, folder, keys=T.BLOCKED_KEYS))
+    return T.blocked_requests(denied_entries(spark, folder, T.BLOCKED_KEYS))
 
 
 def traffic_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Sources with at least 20 denied requests in a 5-minute window."""
-    return T.traffic_bursts(raw_entries(spark, folder, keys=T.BURST_KEYS))
+    return T.traffic_bursts(denied_entries(spark, folder, T.BURST_KEYS))
 
 
 def top_talkers(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,12 +26,12 @@ def top_talkers(spark: SparkSession, folder: str) -> DataFrame:
 
 def denied_by_port(spark: SparkSession, folder: str) -> DataFrame:
     """Denied traffic per destination port."""
-    return T.denied_by_port(raw_entries(spark, folder, keys=T.PORT_KEYS))
+    return T.denied_by_port(denied_entries(spark, folder, T.PORT_KEYS))
 
 
 def port_scan_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Sources touching 20 or more distinct ports in a 10-minute window."""
-    return T.port_scan_sources(raw_entries(spark, folder, keys=T.SCAN_KEYS))
+    return T.port_scan_sources(denied_entries(spark, folder, T.SCAN_KEYS))
 
 
 def source_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def sliding_request_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_denied_by_app(spark: SparkSession, folder: str) -> DataFrame:
     """Denied traffic per event hour and reporting app."""
-    return T.hourly_denied_by_app(raw_entries(spark, folder, keys=T.APP_KEYS))
+    return T.hourly_denied_by_app(denied_entries(spark, folder, T.APP_KEYS))
 
 
 def heavy_networks(spark: SparkSession, folder: str) -> DataFrame:
