@@ -102,11 +102,11 @@ def storage_footprint(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_by_event_date(spark: SparkSession, folder: str, prefix: str = "syslog") -> DataFrame:
     """Store entries by the day they describe; late records keep their event day."""
-    parsed = prepare(wire_records(spark, folder).select(*RECORD_ID, "timestamp", "value"))
+    parsed = prepare(wire_records(spark, folder).select(*RECORD_ID, "timestamp", "value"), by="event")
     rows = S.route(entry_columns(entries_from_lines(parsed), ["ingest_ts"]), prefix, by="event")
     path = new_work_dir(spark, "by-event") + "/store"
     S.mark_store(spark, path)
-    S.write_batch(rows, path, "b000000")
+    S.write_batch(rows, path, "b000000", gather=False)
     return S.read_store(spark, path).select(
         *RECORD_ID, "index_date", "index_name", F.to_date("record_ts").alias("ingest_date")
     )
