@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from logsift.functions.pairs import typed_pairs
-from logsift.jobs.streams import run_ingest
+from logsift.jobs.common import denied_entries
+from logsift.jobs.streams import run_ingest, stream_blocked_requests, stream_traffic_bursts
+from logsift.jobs.traffic import traffic_bursts
 from logsift.operators.parse import parse_records
 from logsift.plans.access import device_attribution
 from logsift.plans.graph import contact_graph
+from logsift.session import shared_root
 from logsift.sinks.rebuild import lines_once
 from logsift.sources import streams
 from logsift.streaming.ingest import IngestSettings, prepare
@@ -67,6 +71,40 @@ def test_one_shuffle_drops_copies_and_brings_days_together(spark, scratch):
     assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(timestamp") == 1
 
 
+def test_one_shuffle_brings_stated_days_together(spark, scratch):
+    streams.land_records(records(spark, 3), f"{scratch}/topic")
+    plan = executed(prepare(streams.record_batch(spark, f"{scratch}/topic"), by="event"))
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(_day") == 1
+
+
+def test_values_are_tested_once_for_text_and_number(spark):
+    assert executed(spark.range(1).select(typed_pairs(F.col("id").cast("string")).alias("pairs"))).count("RLIKE") == 1
+
+
+def test_only_lines_that_can_be_denied_traffic_are_parsed(spark, scratch):
+    allowed = records(spark, 30).withColumns({"value": F.encode(F.lit(LINE.replace("Denied", "Allowed")), "UTF-8"), "partition": F.lit(1)})
+    records(spark, 25).unionByName(allowed).write.parquet(f"{scratch}/wire_records.parquet")
+    report = traffic_bursts(spark, scratch)
+    assert "Contains(" in executed(report)
+    assert [(r.srcip, r.requests) for r in report.collect()] == [("10.1.1.1", 25)]
+    assert denied_entries(spark, scratch, ["action"]).count() == 25
+
+
+@pytest.mark.parametrize("job,name", [(stream_traffic_bursts, "stream-bursts"), (stream_blocked_requests, "stream-blocked")])
+def test_window_reports_keep_few_state_parts(spark, scratch, job, name):
+    records(spark, 20).write.parquet(f"{scratch}/wire_records.parquet")
+    before, most = spark.conf.get("spark.sql.shuffle.partitions"), 2 * spark.sparkContext.defaultParallelism
+    runs = f"{shared_root(spark)}/logsift/{name}-*/checkpoint/state/0"
+    earlier = set(glob.glob(runs))
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 9))
+    try:
+        job(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    (state,) = set(glob.glob(runs)) - earlier
+    assert len([part for part in os.listdir(state) if part.isdigit()]) == most
+
+
 def test_header_is_split_once_per_line(spark):
     assert executed(parse_records(records(spark, 1))).count("split(") == 1
 
