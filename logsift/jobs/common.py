@@ -39,7 +39,7 @@ def raw_entries(
 def denied_entries(spark: SparkSession, folder: str, keys) -> DataFrame:
     """Like :func:`raw_entries`, for reports on denied traffic: lines that can't be denied traffic aren't parsed."""
     records = topic_records(wire_records(spark, folder))
-    held = records.where(F.col("value").cast("string").contains(DENIED_TEXT))
+    held = records.where(F.coalesce(F.col("value").cast("string").contains(DENIED_TEXT), F.lit(False)))
     return entries_from_lines(parse_records(held, keys=keys))
 
 
