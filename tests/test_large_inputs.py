@@ -128,3 +128,11 @@ def test_entries_are_read_once(spark, report):
     entries = parse_records(records(spark, 10).withColumn("value", F.udf(counted, "binary")("value")))
     report(entries).collect()
     assert read.value == 10
+
+
+def test_slices_of_arrivals_skip_parts_of_files(spark, scratch):
+    records(spark, 30).withColumn("timestamp", F.timestamp_micros(F.col("offset"))).write.parquet(f"{scratch}/records")
+    stored = spark.read.parquet(f"{scratch}/records")
+    for bounds, pushed in [((10, None), "GreaterThanOrEqual(timestamp"), ((None, 20), "LessThan(timestamp")]:
+        assert pushed in executed(streams.arrived_between(stored, *bounds)).split("PushedFilters: ")[1]
+    assert sorted(r.offset for r in streams.arrived_between(stored, 10, 20).collect()) == list(range(10, 20))
