@@ -96,6 +96,22 @@ def test_recovered_entries_join_the_store_once(spark, rejects, scratch):
         assert spark.read.parquet(f"{scratch}/rest-{run}").count() == len(LINES) + 1 - wanted
 
 
+def test_rejects_are_recovered_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    line = "<13>Jan  1 10:00:00 host app: a=1"  # made up
+    rows = [("syslog", 0, k, ARRIVAL, line if k % 2 else "<no syslog", "no_header") for k in range(10)]
+    rejects = spark.createDataFrame(rows, "topic string, partition int, offset bigint, record_ts timestamp, value string, reason string")
+    S.mark_store(spark, f"{scratch}/store")
+    reprocess(rejects.withColumn("value", F.udf(counted, "string").asNondeterministic()("value")), f"{scratch}/store", f"{scratch}/rest")
+    assert S.read_store(spark, f"{scratch}/store").count() == 5
+    assert read.value <= 2 * len(rows)  # once to recover them, once to write the rest
+
+
 def test_given_rejects_are_recovered(spark, odd):
     got = store.reprocess_quarantine(spark, odd)
     counts = {r.format: r.n for r in got.groupBy("format").agg(F.count(F.lit(1)).alias("n")).collect()}
